@@ -45,3 +45,18 @@ def floor_time(ts: Column, seconds: int) -> Column:
 def epoch_seconds_to_hour(seconds: Column) -> Column:
     """Epoch seconds floored to the UTC hour, as a timestamp."""
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def utc_minute_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` of a timestamp in UTC, whatever the session zone."""
+    micros = F.unix_micros(ts)
+    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    hour = F.floor(of_day / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor(F.pmod(of_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"),
+        F.lit(" "),
+        F.lpad(hour.cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(minute.cast("string"), 2, "0"),
+    )

@@ -145,3 +145,19 @@ def all_metrics(events: DataFrame, labelled_commits: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def backfill_inputs(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events and commit rows of stored flat events, for recomputing metrics.
+
+    Stored rows have no natural key (rows stored twice count twice), so each
+    gets a unique row id before its commits are exploded.
+    """
+    events = archive.select("id", "type", "repo_name", "event_ts")
+    keyed = archive.select("repo_name", "event_ts", "commits").withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    commits = keyed.select(
+        "_row", "repo_name", "event_ts", F.posexplode("commits").alias("pos", "commit")
+    ).select("_row", "pos", "repo_name", F.col("commit.message").alias("message"), "event_ts")
+    return events, commits

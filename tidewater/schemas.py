@@ -49,3 +49,9 @@ ARCHIVE_COLUMNS = [
     "id", "type", "actor_login", "repo_name", "commits", "created_at",
     "ingest_ts", "event_ts", "date",
 ]
+
+COMMIT = T.StructType([
+    T.StructField("sha", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("author", T.StructType([T.StructField("name", T.StringType())])),
+])
