@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tidewater.functions import avro
@@ -35,7 +36,14 @@ DECODED_FIELDS = [
     ("ref", ("payload", "ref"), "string"),
     ("ref_type", ("payload", "ref_type"), "string"),
 ]
-DECODED_DDL = ", ".join(f"{n} {t}" for n, _, t in DECODED_FIELDS) + ", failed boolean"
+_SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType()}
+DECODED = T.StructType(
+    [T.StructField(n, _SPARK_TYPES[t]) for n, _, t in DECODED_FIELDS]
+    + [T.StructField("failed", T.BooleanType())]
+)
+ENCODED = T.StructType(
+    [T.StructField("body", T.BinaryType()), T.StructField("error", T.StringType())]
+)
 
 
 def latest_schemas(catalog: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def schema_by_id(frames: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf(DECODED_DDL)
+@pandas_udf(DECODED)
 def _decode_bodies(body: pd.Series, schema_json: pd.Series) -> pd.DataFrame:
     """Decode Avro bodies; rows with a null body give nulls and failed = false."""
     names = [n for n, _, _ in DECODED_FIELDS]
@@ -194,7 +202,7 @@ def framed_dead_letters(decoded: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("body binary, error string")
+@pandas_udf(ENCODED)
 def _encode_bodies(value: pd.Series, schema_json: pd.Series) -> pd.DataFrame:
     """Encode JSON event texts with their writer schemas."""
     bodies: list[bytes | None] = []

@@ -11,7 +11,9 @@ from tidewater.schemas import RECORD
 FINAL_PART = "_final"
 
 
-def write_records(records: DataFrame, folder: str, records_per_file: int | None = None) -> None:
+def write_records(
+    records: DataFrame, folder: str, records_per_file: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Land topic records (Kafka record schema) as Parquet files, oldest first.
 
     Records are range-partitioned and sorted by broker time, and each file
@@ -21,7 +23,7 @@ def write_records(records: DataFrame, folder: str, records_per_file: int | None
     writer = (
         records.select(*[f.name for f in RECORD.fields])
         .sortWithinPartitions("timestamp", "topic", "partition", "offset")
-        .write.mode("errorifexists")
+        .write.mode(mode)
     )
     if records_per_file is not None:
         writer = writer.option("maxRecordsPerFile", records_per_file)
