@@ -92,3 +92,16 @@ def test_schema_by_type_takes_highest_version(spark):
     ev = E.flatten_events(records(spark, ['{"id":"1","type":"PushEvent"}', '{"id":"2","type":"pushevent"}']))
     got = [r.schema_id for r in W.schema_by_type(ev, cat).orderBy("offset").collect()]
     assert got == [271, None]
+
+
+def test_dead_letter_split_with_avro(spark, catalog):
+    from tidewater.operators import ingest as I
+    from tidewater.sources import feeds
+
+    # Made-up feed page: one encodable push, one push without payload.size, one non-object.
+    body = json.dumps([json.loads(EVENT) | {"id": "9"}, {"id": "8", "type": "PushEvent"}, "x"])
+    pages = spark.createDataFrame([("/f", 1, None, 200, body)],
+                                  "feed string, poll_seq long, fetched_at timestamp, status int, body string")
+    dead = I.dead_letter_split(feeds.page_elements(pages), catalog, avro=True).orderBy("pos").collect()
+    assert [(d.pos, d.reason) for d in dead] == [(1, "serialization_failed"), (2, "processing_exception")]
+    assert json.loads(dead[0].original) == {"id": "8", "type": "PushEvent"}

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.timefmt import floor_time, utc_date
 
@@ -112,6 +113,19 @@ class Metric:
     key: str
     count: str
 
+    @property
+    def schema(self) -> T.StructType:
+        """Columns of the metric's output table."""
+        return T.StructType(
+            [
+                T.StructField("window_start", T.TimestampType()),
+                T.StructField("window_end", T.TimestampType()),
+                T.StructField(self.key, T.StringType()),
+                T.StructField(self.count, T.LongType()),
+                T.StructField("date", T.DateType()),
+            ]
+        )
+
 
 METRICS = [
     Metric("events_by_repo_1h", events_by_repo_1h, False, "repo_name", "events_count"),

@@ -222,29 +222,47 @@ def _encode_bodies(value: pd.Series, schema_json: pd.Series) -> pd.DataFrame:
     )
 
 
-def encode_avro(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Encode JSON-object records as bare Avro when their type has a schema, else JSON.
+def encode_texts(df: DataFrame, text: str, type_col: str, catalog: DataFrame) -> DataFrame:
+    """Add ``schema_id``, ``format``, ``body`` and ``error`` for JSON event texts.
 
-    Columns: topic, partition, offset, schema_id, format (avro, json, or null on
-    error), value, error (serialization_failed or null).  Expects the columns
-    of :func:`tidewater.operators.events.parse_records` with ``bad`` false.
+    With a catalog schema for the type the text is encoded as bare Avro
+    (format avro), or fails with serialization_failed (format null); without
+    one it stays JSON (format json, body null).
     """
     latest = latest_schemas(catalog).select(
         F.col("type").alias("_schema_type"), "schema_id", "schema_json"
     )
-    joined = records.join(latest, records["type"] == latest["_schema_type"], "left")
+    joined = df.join(latest, df[type_col] == latest["_schema_type"], "left").drop("_schema_type")
     has_schema = F.col("schema_id").isNotNull()
-    text = utf8_text(F.col("value"))
     encoded = joined.withColumn(
-        "_e", _encode_bodies(F.when(has_schema, text), F.when(has_schema, F.col("schema_json")))
+        "_e",
+        _encode_bodies(F.when(has_schema, F.col(text)), F.when(has_schema, F.col("schema_json"))),
     )
     failed = F.col("_e.error").isNotNull()
+    return encoded.withColumn(
+        "format", F.when(~has_schema, F.lit("json")).when(~failed, F.lit("avro"))
+    ).withColumn("body", F.col("_e.body")).withColumn("error", F.col("_e.error")).drop(
+        "_e", "schema_json"
+    )
+
+
+def encode_avro(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Encode JSON-object records as bare Avro when their type has a schema, else JSON.
+
+    Columns: topic, partition, offset, schema_id, format (avro, json, or null on
+    error), value, error (serialization_failed or null).  Expects the columns
+    of :func:`tidewater.operators.events.parse_records` with ``bad`` false.
+    """
+    texts = records.select(*RECORD_KEY, "type", "value", utf8_text(F.col("value")).alias("_text"))
+    encoded = encode_texts(texts, "_text", "type", catalog)
     return encoded.select(
         *RECORD_KEY,
         "schema_id",
-        F.when(~has_schema, F.lit("json")).when(~failed, F.lit("avro")).alias("format"),
-        F.when(~has_schema, F.col("value")).when(~failed, F.col("_e.body")).alias("value"),
-        F.col("_e.error").alias("error"),
+        "format",
+        F.when(F.col("format") == "json", F.col("value"))
+        .when(F.col("format") == "avro", F.col("body"))
+        .alias("value"),
+        "error",
     )
 
 

@@ -230,7 +230,12 @@ def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_letter_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters of the JSON ingest (Avro off): elements that are not objects."""
-    return I.not_object_dead_letters(elements(spark, tables_dir))
+    return I.dead_letter_split(elements(spark, tables_dir))
+
+
+def dead_letter_split_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters of the ingest with Avro encoding on."""
+    return I.dead_letter_split(elements(spark, tables_dir), catalog(spark, tables_dir), avro=True)
 
 
 def feed_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
@@ -28,6 +29,25 @@ from tidewater.streaming import runners as RUN
 # the stored topics (their largest delay is a little over six hours).
 REPLAY_ALLOWANCE = "12 hours"
 
+BACKFILL_TABLE = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+RECORD_POSITION = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored broker log, read as a stream of its event topics."""
@@ -44,7 +64,7 @@ def _build_event_table(spark: SparkSession, tables_dir: str, work: str) -> str:
 def event_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream every event-topic record into the date-partitioned event table."""
     work = run_folder(spark, "event_table")
-    return spark.read.parquet(_build_event_table(spark, tables_dir, work))
+    return S.read_table(spark, _build_event_table(spark, tables_dir, work), RUN.EVENT_TABLE)
 
 
 def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +74,7 @@ def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
     q = RUN.start_commit_table(events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/commits")
+    return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE)
 
 
 def _run_metrics(
@@ -92,9 +112,7 @@ def metric_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "metric_sink")
     metric = M.METRICS[0]
     out = _run_metrics(spark, tables_dir, work, [metric], runs=2)[metric.name]
-    return S.read_stream_output(spark, out).select(
-        "window_start", "window_end", "repo_name", "events_count", "date"
-    )
+    return S.read_stream_output(spark, out, metric.schema)
 
 
 def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +122,7 @@ def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = RUN.read_table_stream(spark, f"{work}/events", RUN.EVENT_TABLE)
     RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE).awaitTermination()
     parts = [
-        M.as_metric_rows(m, S.read_stream_output(spark, outputs[m.name]).select(
-            "window_start", "window_end", m.key, m.count, "date"
-        ))
+        M.as_metric_rows(m, S.read_stream_output(spark, outputs[m.name], m.schema))
         for m in M.METRICS
     ]
     out = parts[0]
@@ -133,18 +149,30 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int =
         if stop_after is None:
             events_q.awaitTermination()
         else:
-            while (events_q.lastProgress or {}).get("batchId", -1) < stop_after - 1:
-                time.sleep(0.2)
-            events_q.stop()
+            _stop_after_batches(events_q, stop_after)
         src = RUN.read_table_stream(spark, table, RUN.EVENT_TABLE)
         RUN.start_metric(src, metric, out, ckpt, REPLAY_ALLOWANCE, RUN.ONCE).awaitTermination()
 
     run({"processingTime": "0 seconds"}, first_batches)
     run(RUN.ONCE, None)
     RUN.flush_open_windows(spark, metric, ckpt, out)
-    return S.read_stream_output(spark, out).select(
-        "window_start", "window_end", "repo_name", "events_count", "date"
-    )
+    return S.read_stream_output(spark, out, metric.schema)
+
+
+def _stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
+    """Stop a running query once it has committed ``batches`` micro-batches, or
+    earlier when it has caught up with its input."""
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and time.monotonic() < deadline:
+        done = (query.lastProgress or {}).get("batchId", -1) + 1
+        status = query.status
+        idle = not status["isDataAvailable"] and not status["isTriggerActive"]
+        if done >= batches or (done > 0 and idle):
+            break
+        time.sleep(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200) -> DataFrame:
@@ -163,7 +191,7 @@ def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200)
     largest = max((p["numInputRows"] for p in q.recentProgress), default=0)
     if largest > max_records:
         raise RuntimeError(f"a micro-batch read {largest} records, above the cap {max_records}")
-    return spark.read.parquet(f"{work}/out")
+    return S.read_table(spark, f"{work}/out", RECORD_POSITION)
 
 
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +212,7 @@ def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = read_table(spark, tables_dir, "schema_catalog")
     framed_dead = W.framed_dead_letters(W.decode_framed(framed, catalog))
     S.write_dead_letters_batch(feed_dead.unionByName(framed_dead), f"{work}/dlq", 0)
-    return spark.read.parquet(f"{work}/dlq").select("original", "reason", "ts")
+    return S.read_table(spark, f"{work}/dlq", S.DEAD_LETTER_BATCHES).select("original", "reason", "ts")
 
 
 def metric_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +221,7 @@ def metric_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = run_folder(spark, "metric_backfill")
     write_backfill(backfill_job(spark, tables_dir), f"{work}/metrics")
-    back = spark.read.parquet(f"{work}/metrics")
+    back = S.read_table(spark, f"{work}/metrics", BACKFILL_TABLE)
     return back.select("metric", "window_start", "window_end", "key", "count", "date")
 
 

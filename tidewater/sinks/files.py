@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.schemas import RECORD
@@ -60,9 +61,15 @@ def topic_sink_kafka(routed: DataFrame, bootstrap_servers: str) -> None:
     )
 
 
+TOPIC_FOLDERS = T.StructType(
+    [f for f in RECORD.fields if f.name in ("key", "value", "headers")]
+    + [T.StructField("topic", T.StringType())]
+)
+
+
 def read_topic_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a folder written by :func:`topic_sink_files`."""
-    return spark.read.parquet(folder).select("topic", "key", "value", "headers")
+    return read_table(spark, folder, TOPIC_FOLDERS).select("topic", "key", "value", "headers")
 
 
 def start_table_stream(
@@ -90,12 +97,17 @@ def start_table_stream(
     return writer.start(path)
 
 
-def read_stream_output(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a written table with its known schema, so an empty output reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_stream_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows written by a stream sink plus rows flushed at end of input."""
-    main = spark.read.parquet(path)
+    main = read_table(spark, path, schema)
     final = f"{path}/{FINAL_PART}"
     try:
-        flushed = spark.read.schema(main.schema).parquet(final)
+        flushed = read_table(spark, final, schema)
     except Exception as exc:  # the flush folder only exists after a flush
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return main
@@ -112,11 +124,21 @@ def dead_letter_envelopes(dead: DataFrame) -> DataFrame:
     )
 
 
+DEAD_LETTER_BATCHES = T.StructType(
+    [
+        T.StructField("original", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
 def write_dead_letters_batch(dead: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch of dead letters; a retried batch replaces its own output."""
     (
         dead_letter_envelopes(dead)
-        .withColumn("batch", F.lit(batch_id))
+        .withColumn("batch", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
