@@ -46,3 +46,14 @@ def test_framed_consume_stream(spark, sf001):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     dead = spark.read.schema(DEAD_LETTER_BATCHES).parquet(f"{work}/dead")
     assert spark_rows(dead.select("original", "reason")) == spark_rows(W.framed_dead_letters(decoded))
+
+
+def test_stream_dedup_one_page_per_batch(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tidewater-dedup-")
+    pages = spark.read.parquet(f"{sf001}/feed_pages.parquet")
+    replay.land_pages(pages, f"{work}/landing", 1)
+    stream = jobs.first_sightings_stream(replay.page_stream(spark, f"{work}/landing", 1), "30 days")
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt").trigger(
+        availableNow=True).start(f"{work}/out").awaitTermination()
+    got = spark_rows(spark.read.parquet(f"{work}/out"))
+    assert got == spark_rows(I.first_sightings(feeds.page_elements(pages)))

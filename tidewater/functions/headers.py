@@ -51,3 +51,17 @@ def traceparent_part(m: Column, group: int) -> Column:
     """Part ``group`` (1 trace id, 2 parent span id, 3 flags) of a valid traceparent."""
     tp = F.element_at(m, F.lit(TRACEPARENT_KEY))
     return F.when(tp.rlike(TRACEPARENT), F.regexp_extract(tp, TRACEPARENT, group))
+
+
+def outgoing_trace_headers(*identity: Column) -> Column:
+    """Header entries carrying a W3C ``traceparent`` for an outgoing record.
+
+    The trace id and span id are taken from a SHA-256 of the record's identity
+    (for example feed, poll and position), so a retried write produces the
+    same headers.
+    """
+    digest = F.sha2(F.concat_ws("\u0000", *[c.cast("string") for c in identity]), 256)
+    traceparent = F.concat(
+        F.lit("00-"), F.substring(digest, 1, 32), F.lit("-"), F.substring(digest, 33, 16), F.lit("-01")
+    )
+    return map_to_header_entries(F.create_map(F.lit(TRACEPARENT_KEY), traceparent))

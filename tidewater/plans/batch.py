@@ -17,7 +17,7 @@ from tidewater.operators import tracing as TR
 from tidewater.operators import wire as W
 from tidewater.sources import feeds
 from tidewater.sources.tables import parquet_scan as scan_table
-from tidewater.sources.tables import read_table, table_path
+from tidewater.sources.tables import read_table, spread_small_scan, table_path
 from tidewater.sources.topics import read_topic_table
 
 
@@ -26,11 +26,19 @@ from tidewater.sources.topics import read_topic_table
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event topics' records (``<prefix>.*``) of the stored broker log."""
-    return read_topic_table(spark, table_path(tables_dir, "event_messages"))
+    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "event_messages")))
 
 
 def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_messages")
+    return spread_small_scan(read_table(spark, tables_dir, "event_messages"))
+
+
+def framed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_scan(read_table(spark, tables_dir, "framed_messages"))
+
+
+def page_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_scan(read_table(spark, tables_dir, "feed_pages"))
 
 
 def events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.page_elements(read_table(spark, tables_dir, "feed_pages"))
+    return feeds.page_elements(page_table(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- topics and events
@@ -148,7 +156,7 @@ def approx_top_repos_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 def mixed_format_types_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly type counts over JSON topics and decoded framed-Avro topics together."""
     json_events = events_table(spark, tables_dir).select("id", "type", "event_ts")
-    framed = read_table(spark, tables_dir, "framed_messages")
+    framed = framed_table(spark, tables_dir)
     decoded = W.framed_events(W.decode_framed(framed, catalog(spark, tables_dir)))
     return M.types_1h(json_events.unionByName(decoded.select("id", "type", "event_ts")))
 
@@ -209,7 +217,7 @@ def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.feed_page_scan(read_table(spark, tables_dir, "feed_pages"))
+    return feeds.feed_page_scan(page_table(spark, tables_dir))
 
 
 def require_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +251,7 @@ def feed_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = read_table(spark, tables_dir, "feed_pages")
+    pages = page_table(spark, tables_dir)
     return I.ingest_accounting(feeds.distinct_pages(pages), feeds.page_elements(pages))
 
 
@@ -264,7 +272,7 @@ def schema_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.schema_by_id(read_table(spark, tables_dir, "framed_messages"), catalog(spark, tables_dir))
+    return W.schema_by_id(framed_table(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def encode_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +286,7 @@ def encode_framed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_framed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.decode_framed_rows(
-        read_table(spark, tables_dir, "framed_messages"), catalog(spark, tables_dir)
+        framed_table(spark, tables_dir), catalog(spark, tables_dir)
     )
 
 
@@ -287,7 +295,7 @@ def topic_to_framed_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def framed_topic_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    framed = read_table(spark, tables_dir, "framed_messages")
+    framed = framed_table(spark, tables_dir)
     return W.framed_events(W.decode_framed(framed, catalog(spark, tables_dir)))
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.headers import outgoing_trace_headers
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
+from tidewater.plans import batch as B
 from tidewater.operators import wire as W
 from tidewater.session import run_folder
 from tidewater.sinks import files as S
@@ -83,27 +85,38 @@ def _run_metrics(
     work: str,
     metrics: list[M.Metric],
     runs: int = 1,
+    with_spans: bool = False,
 ) -> dict[str, str]:
-    """Run metric queries over the event (and commit) table; flush at end of input."""
+    """Run metric queries over the event (and commit) table; flush at end of input.
+
+    After the event table, every query that reads it (commit table, event
+    metrics, span table) runs at the same time; the commit metrics follow
+    once the commit table is complete.  Later runs resume from the checkpoints.
+    """
     event_table = _build_event_table(spark, tables_dir, work)
-    commit_table = None
-    if any(m.on_commits for m in metrics):
-        events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-        lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
-        commit_table = f"{work}/commits"
-        RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits", trigger=RUN.ONCE).awaitTermination()
-    outputs = {}
+    commit_table = f"{work}/commits"
+    outputs = {m.name: f"{work}/metrics/{m.name}" for m in metrics}
+    on_events = [m for m in metrics if not m.on_commits]
+    on_commits = [m for m in metrics if m.on_commits]
+
+    def start(m: M.Metric, table: str, schema: T.StructType):
+        src = RUN.read_table_stream(spark, table, schema)
+        return RUN.start_metric(src, m, outputs[m.name], f"{work}/ckpt/{m.name}", REPLAY_ALLOWANCE, RUN.ONCE)
+
+    for _ in range(runs):
+        first = [start(m, event_table, RUN.EVENT_TABLE) for m in on_events]
+        if on_commits:
+            lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
+            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+            first.append(RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits",
+                                                trigger=RUN.ONCE))
+        if with_spans:
+            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+            first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
+        RUN.await_all(first)
+        RUN.await_all([start(m, commit_table, RUN.COMMIT_TABLE) for m in on_commits])
     for m in metrics:
-        out, ckpt = f"{work}/metrics/{m.name}", f"{work}/ckpt/{m.name}"
-        for _ in range(runs):  # later runs resume from the checkpoint
-            src = (
-                RUN.read_table_stream(spark, commit_table, RUN.COMMIT_TABLE)
-                if m.on_commits
-                else RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-            )
-            RUN.start_metric(src, m, out, ckpt, REPLAY_ALLOWANCE, RUN.ONCE).awaitTermination()
-        RUN.flush_open_windows(spark, m, ckpt, out)
-        outputs[m.name] = out
+        RUN.flush_open_windows(spark, m, f"{work}/ckpt/{m.name}", outputs[m.name])
     return outputs
 
 
@@ -118,9 +131,7 @@ def metric_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six metrics from one parsed stream, each to its own output, as one long table."""
     work = run_folder(spark, "metric_fanout")
-    outputs = _run_metrics(spark, tables_dir, work, list(M.METRICS))
-    events = RUN.read_table_stream(spark, f"{work}/events", RUN.EVENT_TABLE)
-    RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE).awaitTermination()
+    outputs = _run_metrics(spark, tables_dir, work, list(M.METRICS), with_spans=True)
     parts = [
         M.as_metric_rows(m, S.read_stream_output(spark, outputs[m.name], m.schema))
         for m in M.METRICS
@@ -197,18 +208,21 @@ def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200)
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed feed records written to one folder per topic, read back."""
     work = run_folder(spark, "topic_sink")
-    pages = read_table(spark, tables_dir, "feed_pages")
+    pages = B.page_table(spark, tables_dir)
     routed = I.feed_to_topics(feeds.page_elements(pages)).filter(F.col("reason").isNull())
-    S.topic_sink_files(routed, f"{work}/topics")
+    traced = routed.withColumn(
+        "headers", outgoing_trace_headers(F.col("feed"), F.col("poll_seq"), F.col("pos"))
+    )
+    S.topic_sink_files(traced, f"{work}/topics", headers_col="headers")
     return S.read_topic_folders(spark, f"{work}/topics")
 
 
 def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters of the feed ingest and of the framed-Avro consumer, read back."""
     work = run_folder(spark, "dead_letters")
-    pages = read_table(spark, tables_dir, "feed_pages")
+    pages = B.page_table(spark, tables_dir)
     feed_dead = I.not_object_dead_letters(feeds.page_elements(pages)).select("original", "reason")
-    framed = read_table(spark, tables_dir, "framed_messages")
+    framed = B.framed_table(spark, tables_dir)
     catalog = read_table(spark, tables_dir, "schema_catalog")
     framed_dead = W.framed_dead_letters(W.decode_framed(framed, catalog))
     S.write_dead_letters_batch(feed_dead.unionByName(framed_dead), f"{work}/dlq", 0)

@@ -152,3 +152,36 @@ def start_framed_publish(
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def first_sightings_stream(pages: DataFrame, allowance: str = "1 day") -> DataFrame:
+    """Streaming first sighting of each publishable id across overlapping pages.
+
+    Inside a page the oldest copy of an id is kept with array functions on the
+    page row (no state); across pages ``dropDuplicatesWithinWatermark`` keeps
+    the first copy seen, holding one state entry per id until the watermark on
+    fetch time passes it.  With one page per feed per micro-batch this is the
+    exact first occurrence; copies in the same micro-batch from different
+    pages are resolved in arrival order.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    indexed = F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("el")))
+
+    def ident(e):
+        return F.try_variant_get(e["el"], "$.id", "string")
+
+    oldest_only = F.filter(
+        indexed,
+        lambda e, i: ~F.exists(
+            F.slice(indexed, i + F.lit(2), F.greatest(F.size(indexed), F.lit(1))),
+            lambda later: ident(later) == ident(e),
+        ),
+    )
+    exploded = pages.withWatermark("fetched_at", allowance).select(
+        "feed", "poll_seq", "fetched_at", F.inline(oldest_only)
+    )
+    with_text = exploded.withColumn("_text", F.to_json("el")).withColumn("id", ident(F.struct("el")))
+    publishable = with_text.filter(
+        F.col("_text").startswith("{") & F.col("id").isNotNull() & (F.col("id") != "")
+    )
+    return publishable.dropDuplicatesWithinWatermark(["id"]).select("id", "feed", "poll_seq", "pos")
