@@ -31,8 +31,19 @@ def parse_records(records: DataFrame) -> DataFrame:
     or non-object value; its parsed fields are all null.
     """
     text = utf8_text(F.col("value"))
-    with_variant = records.withColumn("_json", parse_json_value(text)).withColumn(
-        "bad", F.col("_json").isNull() | ~F.coalesce(starts_as_object(text), F.lit(False))
+    # The parse comes out of a one-row generator: Catalyst never pushes filters
+    # on generated columns below the generator, so however the parsed fields
+    # are filtered later (bad records, ids, join keys), the value is parsed once.
+    parsed = F.inline(
+        F.array(
+            F.struct(
+                parse_json_value(text).alias("_json"),
+                F.coalesce(starts_as_object(text), F.lit(False)).alias("_object"),
+            )
+        )
+    )
+    with_variant = records.select("*", parsed).withColumn(
+        "bad", F.col("_json").isNull() | ~F.col("_object")
     )
     fields = [
         F.when(~F.col("bad"), F.try_variant_get(F.col("_json"), path, ddl)).alias(name)
