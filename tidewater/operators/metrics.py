@@ -175,3 +175,15 @@ def backfill_inputs(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_row", "repo_name", "event_ts", F.posexplode("commits").alias("pos", "commit")
     ).select("_row", "pos", "repo_name", F.col("commit.message").alias("message"), "event_ts")
     return events, commits
+
+
+def active_actors_1h(events: DataFrame) -> DataFrame:
+    """Events (non-null ids) per actor login per hour, to find the most active developers."""
+    return windowed_count(events, HOUR, "actor_login", "actor_login", "id", "events")
+
+
+def fork_bursts_1h(events: DataFrame, min_forks: int = 3) -> DataFrame:
+    """Repository-hours with at least ``min_forks`` fork events: mass forking worth a look."""
+    forks = events.filter(F.col("type") == F.lit("ForkEvent"))
+    hourly = windowed_count(forks, HOUR, "repo_name", "repo_name", "id", "forks")
+    return hourly.filter(F.col("repo_name").isNotNull() & (F.col("forks") >= F.lit(min_forks)))

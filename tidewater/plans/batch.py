@@ -145,6 +145,14 @@ def metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.all_metrics(events_table(spark, tables_dir), labelled_commit_rows(spark, tables_dir))
 
 
+def active_actors_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.active_actors_1h(events_table(spark, tables_dir))
+
+
+def fork_bursts_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.fork_bursts_1h(events_table(spark, tables_dir))
+
+
 def top_repos_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_repos_per_hour(events_by_repo_1h(spark, tables_dir))
 
