@@ -61,3 +61,18 @@ def test_plan_runs_on_the_jvm(spark, lexicon):
     df = spark.createDataFrame([(1, "good")], "k long, message string")
     plan = SE.score_rows(df, ["k"], lexicon)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_scores_do_not_depend_on_partitioning(spark, lexicon):
+    messages = ["good fix", "not bad", None, "", "crash crash good", "x y z"] * 20
+    df = spark.createDataFrame(list(enumerate(messages)), "k long, message string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            for scorer in (SE.score_rows, SE.rule_based_score):
+                results.append(sorted(tuple(r) for r in scorer(df.repartition(int(n)), ["k"], lexicon).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0::2] == [results[0]] * 3 and results[1::2] == [results[1]] * 3

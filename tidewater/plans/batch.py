@@ -130,14 +130,27 @@ def tz_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_commit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit rows with what the commit metrics need: repository, event time,
+    whether a message is present (as ``message``, null when absent), label.
+
+    The message text itself is only tokenised, not carried through the
+    scoring aggregation, which therefore stays a hash aggregate over
+    fixed-width values except for the repository name.
+    """
     commits = commits_table(spark, tables_dir).select(
-        *SE.COMMIT_KEY, "repo_name", "message", "event_ts"
+        *SE.COMMIT_KEY, "repo_name", "event_ts", F.col("message").alias("_t_message"),
+        F.when(F.col("message").isNotNull(), F.lit(True)).alias("message"),
     )
-    return SE.labelled_commits(commits, lexicon(spark, tables_dir))
+    return SE.labelled_commits(commits, lexicon(spark, tables_dir), message_col="_t_message")
 
 
 def sentiment_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.sentiment_1h(labelled_commit_rows(spark, tables_dir))
+    commits = commits_table(spark, tables_dir).select(
+        *SE.COMMIT_KEY, "event_ts", F.col("message").alias("_t_message"),
+        F.when(F.col("message").isNotNull(), F.lit(True)).alias("message"),
+    )
+    labelled = SE.labelled_commits(commits, lexicon(spark, tables_dir), message_col="_t_message")
+    return M.sentiment_1h(labelled)
 
 
 def metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
