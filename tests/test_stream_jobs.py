@@ -57,3 +57,20 @@ def test_stream_dedup_one_page_per_batch(spark, sf001):
         availableNow=True).start(f"{work}/out").awaitTermination()
     got = spark_rows(spark.read.parquet(f"{work}/out"))
     assert got == spark_rows(I.first_sightings(feeds.page_elements(pages)))
+
+
+def test_framed_publish_stream(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tidewater-publish-")
+    catalog = spark.read.parquet(f"{sf001}/schema_catalog.parquet")
+    recs = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    replay.land_for_replay(recs, f"{work}/landing", 500)
+    for _ in range(2):  # the second run resumes and re-encodes nothing
+        jobs.start_framed_publish(file_topic_stream(spark, f"{work}/landing"), catalog, f"{work}/out",
+                                  f"{work}/dead", f"{work}/ckpt", trigger=ONCE).awaitTermination()
+    want = W.topic_to_framed_avro(recs.filter(F.col("topic").startswith("dev_events.")), catalog)
+    cols = ["topic", "partition", "offset", "schema_id", "format", "value"]
+    got = spark.read.parquet(f"{work}/out").select(*cols)
+    assert spark_rows(got) == spark_rows(want.filter(F.col("error").isNull()).select(*cols))
+    dead = spark.read.schema(DEAD_LETTER_BATCHES).parquet(f"{work}/dead")
+    assert dead.count() == want.filter(F.col("error").isNotNull()).count()
+    assert {r.reason for r in dead.collect()} <= {"serialization_failed"}
