@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater import DEFAULT_TOPIC_PREFIX
 from tidewater.operators import ingest as I
 from tidewater.operators import wire as W
-from tidewater.sinks.files import write_dead_letters_batch
+from tidewater.functions.headers import outgoing_trace_headers
+from tidewater.sinks.files import topic_sink_kafka, write_dead_letters_batch
 from tidewater.sources import feeds
 
 CURSORS = T.StructType(
@@ -62,13 +63,17 @@ def start_feed_ingest(
     order: str = I.NUMERIC,
     allowance: str = "1 day",
     trigger: dict | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Publish new events of a stream of landed pages, one folder per topic.
 
     A response landed twice within ``allowance`` of fetch time is processed
     once.  The per-feed cursor is stored per micro-batch in ``cursors_out``;
     each micro-batch starts from the cursors of the batches before it, so a
-    restart after a stop resumes the cursor and re-emits nothing.
+    restart after a stop resumes the cursor and re-emits nothing.  With
+    ``kafka_servers`` the records are also published to the broker, each to
+    the topic in its row, with trace-context headers (at least once: a retried
+    micro-batch publishes again).
     """
     deduped = pages.withWatermark("fetched_at", allowance).dropDuplicatesWithinWatermark(
         ["feed", "poll_seq"]
@@ -82,6 +87,11 @@ def start_feed_ingest(
             routed = I.feed_to_topics(elements, prefix, order=order, seeds=seeds)
             good = routed.filter(F.col("reason").isNull())
             write_batch_partition(good.drop("reason"), records_out, batch_id, ("topic",))
+            if kafka_servers:
+                traced = good.withColumn(
+                    "headers", outgoing_trace_headers(F.col("feed"), F.col("poll_seq"), F.col("pos"))
+                )
+                topic_sink_kafka(traced, kafka_servers)
             dead = routed.filter(F.col("reason").isNotNull()).select(
                 F.col("value").alias("original"), "reason"
             )
