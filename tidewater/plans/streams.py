@@ -58,7 +58,8 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _build_event_table(spark: SparkSession, tables_dir: str, work: str) -> str:
     table = f"{work}/events"
-    q = RUN.start_event_table(_topic_stream(spark, tables_dir), table, f"{work}/ckpt/events", RUN.ONCE)
+    with RUN.state_partitions(spark):
+        q = RUN.start_event_table(_topic_stream(spark, tables_dir), table, f"{work}/ckpt/events", RUN.ONCE)
     q.awaitTermination()
     return table
 
@@ -74,7 +75,8 @@ def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "commit_table")
     events = RUN.read_table_stream(spark, _build_event_table(spark, tables_dir, work), RUN.EVENT_TABLE)
     lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
-    q = RUN.start_commit_table(events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE)
+    with RUN.state_partitions(spark):
+        q = RUN.start_commit_table(events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE)
     q.awaitTermination()
     return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE)
 
@@ -104,17 +106,20 @@ def _run_metrics(
         return RUN.start_metric(src, m, outputs[m.name], f"{work}/ckpt/{m.name}", REPLAY_ALLOWANCE, RUN.ONCE)
 
     for _ in range(runs):
-        first = [start(m, event_table, RUN.EVENT_TABLE) for m in on_events]
-        if on_commits:
-            lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
-            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-            first.append(RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits",
-                                                trigger=RUN.ONCE))
-        if with_spans:
-            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-            first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
+        with RUN.state_partitions(spark):
+            first = [start(m, event_table, RUN.EVENT_TABLE) for m in on_events]
+            if on_commits:
+                lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
+                events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+                first.append(RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits",
+                                                    trigger=RUN.ONCE))
+            if with_spans:
+                events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+                first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
         RUN.await_all(first)
-        RUN.await_all([start(m, commit_table, RUN.COMMIT_TABLE) for m in on_commits])
+        with RUN.state_partitions(spark):
+            second = [start(m, commit_table, RUN.COMMIT_TABLE) for m in on_commits]
+        RUN.await_all(second)
     for m in metrics:
         RUN.flush_open_windows(spark, m, f"{work}/ckpt/{m.name}", outputs[m.name])
     return outputs
@@ -156,15 +161,18 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int =
     out, ckpt = f"{work}/metrics/{metric.name}", f"{work}/ckpt/{metric.name}"
 
     def run(trigger: dict, stop_after: int | None) -> None:
-        events_q = RUN.start_event_table(replay.replay_stream(spark, landing), table, table_ckpt, trigger)
+        with RUN.state_partitions(spark):
+            events_q = RUN.start_event_table(replay.replay_stream(spark, landing), table, table_ckpt, trigger)
         if stop_after is None:
             events_q.awaitTermination()
         else:
             _stop_after_batches(events_q, stop_after)
         src = RUN.read_table_stream(spark, table, RUN.EVENT_TABLE)
-        RUN.start_metric(src, metric, out, ckpt, REPLAY_ALLOWANCE, RUN.ONCE).awaitTermination()
+        with RUN.state_partitions(spark):
+            metric_q = RUN.start_metric(src, metric, out, ckpt, REPLAY_ALLOWANCE, RUN.ONCE)
+        metric_q.awaitTermination()
 
-    run({"processingTime": "0 seconds"}, first_batches)
+    run({"processingTime": "2 seconds"}, first_batches)
     run(RUN.ONCE, None)
     RUN.flush_open_windows(spark, metric, ckpt, out)
     return S.read_stream_output(spark, out, metric.schema)
@@ -177,10 +185,12 @@ def _stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
     while query.isActive and time.monotonic() < deadline:
         done = (query.lastProgress or {}).get("batchId", -1) + 1
         status = query.status
-        idle = not status["isDataAvailable"] and not status["isTriggerActive"]
-        if done >= batches or (done > 0 and idle):
+        between_batches = not status["isTriggerActive"]
+        caught_up = not status["isDataAvailable"] and between_batches
+        # Stop between micro-batches, so no batch is cut off half-way.
+        if (done >= batches and between_batches) or (done > 0 and caught_up):
             break
-        time.sleep(0.2)
+        time.sleep(0.1)
     query.stop()
     if query.exception() is not None:
         raise query.exception()

@@ -17,7 +17,8 @@ from the aggregation state, which Spark exposes through its state-store reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ COMMIT_TABLE = T.StructType(
 )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` state (shuffle) partitions.
+
+    A stream fixes its number of state partitions in its checkpoint when it
+    first starts, copying the session setting; queries started inside this
+    block use ``partitions`` (default: the cluster's cores) and the session
+    setting is restored on exit, so later queries are not affected.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stream the rows a file sink has committed to ``path``."""
     return spark.readStream.schema(schema).parquet(path)
