@@ -13,12 +13,28 @@ TABLES = [
 ]
 
 
+# Jobs whose result another statement states: job -> statement.
+SHARED = {
+    "checkpoint_resume": "events_by_repo_1h",
+    "metric_sink": "events_by_repo_1h",
+    "bounded_intake": "event_topic_positions",
+}
+
+
 def job(name: str):
     return getattr(batch, name, None) or getattr(streams, name)
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", [n for n in reference_sql.available() if n not in SHARED.values()
+                                  or hasattr(batch, n)])
 def test_job_matches_reference_sql(spark, sf001, name):
     got = spark_rows(job(name)(spark, sf001))
     want = duckdb_rows(reference_sql.statement(name), sf001, TABLES)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name,statement", sorted(SHARED.items()))
+def test_stream_job_matches_shared_sql(spark, sf001, name, statement):
+    got = spark_rows(job(name)(spark, sf001))
+    want = duckdb_rows(reference_sql.statement(statement), sf001, TABLES)
+    assert got == want, diff(got, want)
