@@ -22,12 +22,12 @@ def norm(v: object, digits: int = 9) -> object:
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):  # a struct from Spark (a tuple subclass, so test it first)
+        v = v.asDict()
+    if isinstance(v, dict):  # structs and maps, from either engine: entries by name
+        return tuple(sorted(((k, norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(norm(x, digits) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     return v
 
 
