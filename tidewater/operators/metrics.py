@@ -11,6 +11,7 @@ partial row per task, not one row per event.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -108,7 +109,7 @@ class Metric:
     """A metric's name, its builder, whether it reads commit rows, and its columns."""
 
     name: str
-    build: object
+    build: Callable[[DataFrame], DataFrame]
     on_commits: bool
     key: str
     count: str
