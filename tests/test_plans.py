@@ -44,3 +44,12 @@ def test_date_range_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(date" in plan
     dates = {r.date.isoformat() for r in df.select("date").distinct().collect()}
     assert dates == {"2025-06-03", "2025-06-04"}
+
+
+def test_date_range_on_stored_file(spark, sf001):
+    path = f"{sf001}/event_archive.parquet"
+    every = spark.read.parquet(path).collect()
+    lo, hi = "2025-06-03", "2025-06-05"
+    want = sum(1 for r in every if r.date is not None and lo <= r.date.isoformat() <= hi)
+    assert parquet_scan(spark, path, lo, hi).count() == want
+    assert parquet_scan(spark, path).count() == len(every)
