@@ -45,3 +45,40 @@ def test_spans(spark):
     assert (spans[0].event_id, spans[0].event_type, spans[0].repo) == ("1", "PushEvent", "a/x")
     assert spans[1].trace_id is None and spans[2].trace_id is None and spans[3].trace_id is None
     assert spans[2].name == "process.event"
+
+
+def _python_map(headers):
+    """Brute force: skip null entries and keys, last duplicate wins, bad UTF-8 gives null."""
+    out = {}
+    for h in headers or []:
+        if h is None or h[0] is None:
+            continue
+        key, value = h
+        out.pop(key, None)
+        try:
+            out[key] = None if value is None else value.decode("utf-8")
+        except UnicodeDecodeError:
+            out[key] = None
+    return out
+
+
+def test_headers_to_map_property(spark):
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    header = st.one_of(
+        st.none(),
+        st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "traceparent", "A"])),
+                  st.one_of(st.none(), st.binary(max_size=4))),
+    )
+
+    @settings(max_examples=3, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.large_base_example,
+                                     HealthCheck.too_slow, HealthCheck.data_too_large])
+    @given(st.lists(st.one_of(st.none(), st.lists(header, max_size=6)), min_size=100, max_size=100))
+    def check(lists):
+        recs = records(spark, ['{"id":"1"}'] * len(lists), headers=lists)
+        got = {r.offset: r.headers_map for r in TR.headers_to_map(recs).collect()}
+        assert got == {i: _python_map(h) for i, h in enumerate(lists)}
+
+    check()
