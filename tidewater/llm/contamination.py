@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.joins import small_side
+from tidewater.session import run_folder
+
 WINDOW = 13
 #: Characters of windows per automaton (about 40 bytes of memory each). A larger benchmark is
 #: scanned for in several passes over the documents.
@@ -156,3 +159,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         "doc_id", "n_words", hit.alias("n_hit"), "items", "spans",
         ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def keep_clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without the contaminated documents; their ids alone are joined, not their texts."""
+    path = run_folder(docs.sparkSession, "contaminated")
+    find_benchmark(docs, benchmark, window).where("contaminated").select("doc_id").write.parquet(path)
+    dirty = docs.sparkSession.read.parquet(path)
+    return docs.join(small_side(dirty, dirty.count()), "doc_id", "left_anti")

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, language, mixing, quality, sharding, tokens, urls
+from tidewater.llm import (
+    boilerplate_lines,
+    contamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sharding,
+    tokens,
+    urls,
+)
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -32,6 +43,23 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that repeat anywhere; a digest of what each document keeps."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove lines that stand on many sites; a digest of what each document keeps."""
+    cut = boilerplate_lines.remove_widespread_lines(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
 def decontaminate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find benchmark questions in all documents, with a digest of the questions found."""
     found = contamination.find_benchmark(
@@ -46,10 +74,11 @@ def decontaminate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids and read them back, with a checksum of each document's ids."""
-    return _read_back(spark, read_table(spark, tables_dir, "documents"))
+    return written_token_ids(spark, read_table(spark, tables_dir, "documents"))
 
 
-def _read_back(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def written_token_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token ids and read the files back: position, number and checksum of the ids."""
     path = run_folder(spark, "token-store")
     tokens.write_token_store(docs, path)
     decoded = tokens.read_token_ids(spark, path).select(
