@@ -143,17 +143,21 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int
 
 
 def word_counts(labelled: DataFrame) -> dict[str, dict[str, int]]:
-    """Lower-case words of each language, marked by ``▁``, from a bounded sample of ``text, lang``.
+    """Lower-case words of each language, marked by ``▁``, from a bounded sample of labelled documents.
 
     At most DOCUMENTS_PER_LANGUAGE documents and WORDS_PER_LANGUAGE words of a language come to
     Spark's driver.
     """
-    chance = W.partitionBy("lang").orderBy(F.xxhash64("text"))
+    chance = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     common = W.partitionBy("lang").orderBy(F.desc("n"), "word")
-    words = (
-        labelled.where("text is not null and lang is not null")
-        .select("lang", "text", F.row_number().over(chance).alias("at"))
+    usable = labelled.where("text is not null and lang is not null")
+    chosen = (
+        usable.select("doc_id", "lang", F.row_number().over(chance).alias("at"))
         .where(F.col("at") <= DOCUMENTS_PER_LANGUAGE)
+        .select("doc_id")
+    )
+    words = (
+        usable.join(F.broadcast(chosen), "doc_id", "left_semi")  # DOCUMENTS_PER_LANGUAGE ids a language
         .select("lang", F.explode(F.split(F.lower("text"), NOT_A_LETTER)).alias("word"))
         .where("word <> '' and length(word) < 40")
         .groupBy("lang", "word")
