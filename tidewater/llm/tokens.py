@@ -29,8 +29,8 @@ BLOCK_IDS = 65_536
 CHUNK_IDS = 4 * BLOCK_IDS
 END_ID = 2
 _LEVEL = 3
-_CACHED_PIECES = 300_000
-_BATCH_CHARACTERS = 4_000_000
+_CACHED_PIECES = 200_000
+_BATCH_CHARACTERS = 500_000
 #: Byte-level vocabularies start a new piece at each single space before a letter or digit.
 _PIECE = re.compile(r"(?= \w)")
 
