@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # version 00, 32 lower-case hex trace id, 16 hex parent span id, 2 hex flags.
-TRACEPARENT = r"^00-([0-9a-f]{32})-([0-9a-f]{16})-([0-9a-f]{2})$"
+TRACEPARENT = r"^00-([0-9a-f]{32})-([0-9a-f]{16})-([0-9a-f]{2})\z"
 TRACEPARENT_KEY = "traceparent"
 
 

@@ -40,7 +40,9 @@ def dead_letter_reasons(records: DataFrame, topic: str = DEFAULT_DEAD_LETTER_TOP
     ts = F.try_variant_get(v, "$.ts", "variant")
     ts_is_number = F.coalesce(F.schema_of_variant(ts).rlike(NUMBER_KINDS), F.lit(False))
     seconds = F.floor(F.try_variant_get(v, "$.ts", "double"))
-    hour = F.when(is_object & ts_is_number, epoch_seconds_to_hour(seconds))
+    # A time outside the years 1 to 9999 has no timestamp; its hour is null.
+    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
+    hour = F.when(is_object & ts_is_number & in_range, epoch_seconds_to_hour(seconds))
     reason = F.when(is_object, F.try_variant_get(v, "$.reason", "string"))
     return dlq.groupBy(hour.alias("hour"), reason.alias("reason")).agg(F.count("*").alias("count"))
 

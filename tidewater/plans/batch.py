@@ -17,7 +17,7 @@ from tidewater.operators import tracing as TR
 from tidewater.operators import wire as W
 from tidewater.sources import feeds
 from tidewater.sources.tables import parquet_scan as scan_table
-from tidewater.sources.tables import read_table, spread_small_scan, table_path
+from tidewater.sources.tables import read_table, table_path
 from tidewater.sources.topics import read_topic_table
 
 
@@ -26,19 +26,19 @@ from tidewater.sources.topics import read_topic_table
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event topics' records (``<prefix>.*``) of the stored broker log."""
-    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "event_messages")))
+    return read_topic_table(spark, table_path(tables_dir, "event_messages"))
 
 
 def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, "event_messages"))
+    return read_table(spark, tables_dir, "event_messages")
 
 
 def framed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, "framed_messages"))
+    return read_table(spark, tables_dir, "framed_messages")
 
 
 def page_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, "feed_pages"))
+    return read_table(spark, tables_dir, "feed_pages")
 
 
 def events_table(spark: SparkSession, tables_dir: str) -> DataFrame:

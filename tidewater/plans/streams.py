@@ -22,7 +22,7 @@ from tidewater.operators import wire as W
 from tidewater.session import run_folder
 from tidewater.sinks import files as S
 from tidewater.sources import feeds
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import is_folder, read_table, table_path
 from tidewater.sources.topics import file_topic_stream
 from tidewater.streaming import replay
 from tidewater.streaming import runners as RUN
@@ -52,7 +52,13 @@ RECORD_POSITION = T.StructType(
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored broker log, read as a stream of its event topics."""
+    """The stored broker log, read as a stream of its event topics.
+
+    A table is a folder of Parquet files, or one file, which a file stream finds in its folder.
+    """
+    path = table_path(tables_dir, "event_messages")
+    if is_folder(spark, path):
+        return file_topic_stream(spark, path)
     return file_topic_stream(spark, tables_dir, file_glob="event_messages.parquet")
 
 
@@ -78,7 +84,7 @@ def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     with RUN.state_partitions(spark):
         q = RUN.start_commit_table(events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE)
     q.awaitTermination()
-    return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE)
+    return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE).select(*RUN.COMMIT_TABLE.names)
 
 
 def _run_metrics(

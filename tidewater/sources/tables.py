@@ -38,16 +38,7 @@ def parquet_scan(
     return df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A Parquet file with one large row group is read by one task, and every
-    CPU-heavy step after it (JSON parsing, tokenising) would run in that task
-    too.  Such scans are repartitioned round-robin to the default parallelism;
-    scans that already have at least that many splits are left alone, so large
-    inputs never pay for the extra exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder in whatever file system it names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()

@@ -63,7 +63,7 @@ def file_topic_stream(
     """Stream topic records landed as Parquet files with the Kafka record schema.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch (see :func:`tidewater.sinks.files.land_records`, which writes
+    micro-batch (see :func:`tidewater.sinks.files.write_records`, which writes
     files of a bounded number of records).
     """
     reader = spark.readStream.schema(RECORD)

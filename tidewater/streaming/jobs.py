@@ -18,7 +18,7 @@ from tidewater import DEFAULT_TOPIC_PREFIX
 from tidewater.operators import ingest as I
 from tidewater.operators import wire as W
 from tidewater.functions.headers import outgoing_trace_headers
-from tidewater.sinks.files import topic_sink_kafka, write_dead_letters_batch
+from tidewater.sinks.files import topic_sink_kafka, write_batch_partition, write_dead_letters_batch
 from tidewater.sources import feeds
 
 CURSORS = T.StructType(
@@ -30,17 +30,6 @@ CURSORS = T.StructType(
 )
 
 
-def write_batch_partition(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write rows of one micro-batch under ``batch=<id>``, replacing an earlier attempt."""
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch")
-        .parquet(folder)
-    )
-
-
 def cursors_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """Each feed's cursor as committed by the latest micro-batch before ``batch_id``."""
     try:

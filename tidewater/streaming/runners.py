@@ -31,7 +31,7 @@ from tidewater.operators import events as E
 from tidewater.operators import metrics as M
 from tidewater.operators import sentiment as SE
 from tidewater.operators import tracing as TR
-from tidewater.sinks.files import FINAL_PART, start_table_stream
+from tidewater.sinks.files import FINAL_PART, start_table_stream, write_batch_partition
 
 DEFAULT_ALLOWANCE = "10 minutes"
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -71,18 +71,22 @@ COMMIT_TABLE = T.StructType(
 )
 
 
+#: State partitions of a query for its whole life; more for metrics with many keys.
+STATE_PARTITIONS = 16
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+def state_partitions(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> Iterator[None]:
     """Start streaming queries with ``partitions`` state (shuffle) partitions.
 
     A stream fixes its number of state partitions in its checkpoint when it
     first starts, copying the session setting; queries started inside this
-    block use ``partitions`` (default: the cluster's cores) and the session
-    setting is restored on exit, so later queries are not affected.
+    block use ``partitions`` and the session setting is restored on exit, so
+    later queries are not affected.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(partitions))
     try:
         yield
     finally:
@@ -102,50 +106,31 @@ def start_event_table(
     return start_table_stream(rows, table, checkpoint, "date", trigger or DEFAULT_TRIGGER, "event_table")
 
 
-def labelled_commit_stream(events: DataFrame, lexicon: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Commit-table rows from a stream of stored events.
+def start_commit_table(
+    events: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Store one sentiment-labelled row per commit, partitioned by date.
 
-    Scoring sums token valences per commit, a grouping on the commit key plus
-    ``ingest_ts``; a watermark on ``ingest_ts`` (broker time, never null)
-    closes each commit's group right after its record's micro-batch, so the
-    state holds only the commits of the last ``delay`` of broker time.
+    Each micro-batch of stored events is scored as a static table, so no commit waits for a
+    watermark or is dropped by one, however late its record came.  Rows go to partitions named by
+    the batch id, which a repeated batch replaces.
     """
-    # The watermark has millisecond precision, so the group key uses broker
-    # time floored to the millisecond: at the end of input every group is at
-    # or below the final watermark and is written.
-    ingest_ms = F.timestamp_millis(F.unix_millis("ingest_ts"))
-    timed = events.withColumn("_ingest_ms", ingest_ms).withWatermark("_ingest_ms", delay)
-    commits = timed.select(
-        *E.RECORD_KEY, "_ingest_ms", "repo_name", "event_ts",
-        F.posexplode_outer("commits").alias("pos", "commit"),
-    ).filter(F.col("pos").isNotNull())
-    rows = commits.select(
-        *E.RECORD_KEY,
-        F.col("pos").cast("int").alias("pos"),
-        "_ingest_ms",
-        "repo_name",
-        F.col("commit.sha").alias("sha"),
-        F.col("commit.message").alias("message"),
-        "event_ts",
-    )
-    labelled = SE.labelled_commits(rows, lexicon, [*SE.COMMIT_KEY, "_ingest_ms"])
-    return labelled.select(
-        *SE.COMMIT_KEY, "repo_name", "sha", "message", "event_ts", "sentiment",
-        utc_date(F.col("event_ts")).alias("date"),
-    )
-
 
-def start_commit_table(
-    events: DataFrame,
-    lexicon: DataFrame,
-    table: str,
-    checkpoint: str,
-    delay: str = "0 seconds",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Store one sentiment-labelled row per commit, partitioned by date."""
-    rows = labelled_commit_stream(events, lexicon, delay)
-    return start_table_stream(rows, table, checkpoint, "date", trigger or DEFAULT_TRIGGER, "commit_table")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = SE.labelled_commits(E.explode_commits(batch).drop("author_name"), lexicon)
+        labelled = rows.select(
+            *SE.COMMIT_KEY, "repo_name", "sha", "message", "event_ts", "sentiment",
+            utc_date(F.col("event_ts")).alias("date"),
+        )
+        write_batch_partition(labelled, table, batch_id, ("date",))
+
+    return (
+        events.writeStream.foreachBatch(write)
+        .queryName("commit_table")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
 
 
 def start_span_table(
@@ -177,7 +162,12 @@ def flush_open_windows(spark: SparkSession, metric: M.Metric, checkpoint: str, o
     window.  The rows go to ``<output>/_final``, which
     :func:`tidewater.sinks.files.read_stream_output` reads with the rest.
     """
-    state = spark.read.format("statestore").load(checkpoint)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception as exc:  # an input without records leaves no state
+        if "COMMITTED_BATCH_UNAVAILABLE" in str(exc):
+            return 0
+        raise
     start = F.col("key.window.start")
     key_fields = state.schema["key"].dataType.fieldNames()
     # A constant grouping key (tz_24h's null timezone) is not kept in the state.
@@ -208,12 +198,14 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     )
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for every query; the first failure stops the others and is raised."""
+def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has ended; the first failure stops the others at once and is raised."""
     queries = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
+        while running := [q for q in queries if q.isActive]:
+            if any(q.exception() is not None for q in queries):
+                break
+            running[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
