@@ -131,7 +131,7 @@ def mix(sizes: DataFrame, shares: list[Share], block: int = BLOCK_WORDS) -> Data
         "line", "part", ["spread", "doc_id"], F.col("size"), "start",
     )
     end = F.floor("target")
-    turns = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(end / F.col("line_size")).cast("int") - 1))
+    turns = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.try_divide(end, F.col("line_size"))).cast("int") - 1))
     taken = (
         lined.select("*", F.explode(turns).alias("turn"))
         .withColumn("begin", F.col("start") + F.col("turn") * F.col("line_size"))

@@ -54,10 +54,10 @@ def _anchored(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.
     return text, first, hashes, least[at]
 
 
-def _cells(anchors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cells(anchors: np.ndarray, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Byte and bit of each anchor's cell, for each row of the sketch."""
     for row in range(DEPTH):
-        cell = mixed(anchors + np.uint64(row)) % np.uint64(CELLS)
+        cell = mixed(anchors + np.uint64(row)) % np.uint64(cells)
         yield (cell >> np.uint64(3)).astype(np.int64), np.uint8(1) << (cell & np.uint64(7)).astype(np.uint8)
 
 
@@ -69,9 +69,9 @@ def _add(once: np.ndarray, twice: np.ndarray, byte: np.ndarray, bit: np.ndarray)
     np.bitwise_or.at(once, byte, bit)
 
 
-def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
+def _repeated_anchors(docs: DataFrame, window: int, cells: int) -> np.ndarray:
     """The merged sketch as bits: cells counted at least twice, one row for each of DEPTH."""
-    size = DEPTH * CELLS // 8
+    size = DEPTH * cells // 8
 
     def parts(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
@@ -88,8 +88,8 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
                 text, _, _, anchors = _anchored(part["text"], window)
                 new = np.ones(len(text), bool)  # neighbouring windows mostly share their anchor
                 new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-                for row, (byte, bit) in enumerate(_cells(anchors[new])):
-                    _add(once, twice, byte + row * CELLS // 8, bit)
+                for row, (byte, bit) in enumerate(_cells(anchors[new], cells)):
+                    _add(once, twice, byte + row * cells // 8, bit)
         yield from parts(once, twice)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
     filled = docs.select("text").mapInArrow(sketch, "sketch_part long, once binary, twice binary")
     merged = filled.repartition(_PARTS, "sketch_part").mapInArrow(merge, "sketch_part long, twice binary").collect()
     bits = np.zeros((_PARTS, size // _PARTS), np.uint8)
-    for row in merged:  # DEPTH * CELLS bits in all, whatever the corpus
+    for row in merged:  # DEPTH * cells bits in all, whatever the corpus
         bits[row["sketch_part"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["twice"]), np.uint8)
     return bits.reshape(DEPTH, -1)
 
@@ -142,7 +142,7 @@ def _candidates(part: pa.RecordBatch, bits: np.ndarray, window: int) -> Iterator
         _SENT,
     )
     maybe = np.ones(len(earliest), bool)
-    for row, (byte, bit) in zip(bits, _cells(anchors[earliest]), strict=True):
+    for row, (byte, bit) in zip(bits, _cells(anchors[earliest], 8 * bits.shape[1]), strict=True):
         maybe &= (row[byte] & bit) > 0
     sent = np.sort(earliest[maybe])
     edges = _runs(first[sent], text[sent], anchors[sent])
@@ -193,14 +193,14 @@ def _merged(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[at[owner[:-1]]]), pa.ListArray.from_arrays(pa.array(owner), spans)], ["doc_id", "spans"])
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW, cells: int = CELLS) -> DataFrame:
     """``doc_id, spans``: words (from 0, ``stop`` excluded) in windows that occur more than once.
 
     Documents without such words have no row. Occurrences in one document count like others.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text").where("text is not null")
-    sketch = spark.sparkContext.broadcast(_repeated_anchors(texts, window))
+    sketch = spark.sparkContext.broadcast(_repeated_anchors(texts, window, cells))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,16 +232,17 @@ def _kept(text: str | None, spans: list[dict[str, int]] | None) -> tuple[int, in
     return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int = CELLS) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: each document without its repeated passages.
 
     A word goes if a window of ``window`` words that covers it also starts anywhere else, in the
     same document or another; all copies go.  ``text`` is what is left, joined by single spaces.  A
-    null or wordless text has no words and gives an empty one.  ``doc_id`` must be an integer and
+    null or wordless text has no words and gives an empty one.  ``cells``, a power of two from 512
+    on, sets the size of the sketch and not the result.  ``doc_id`` must be an integer and
     unique.  Other columns of ``docs`` are neither read nor returned.
     """
     path = run_folder(docs.sparkSession, "repeated-spans")
-    repeated_spans(docs, window).write.parquet(path)
+    repeated_spans(docs, window, cells).write.parquet(path)
     spans = docs.sparkSession.read.parquet(path)
     most = spans.agg(F.coalesce(F.sum(F.size("spans") + 4), F.lit(0))).first()[0]
 

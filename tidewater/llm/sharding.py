@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +18,15 @@ def pack(loads: list[tuple[float, ...]], bins: int) -> list[int]:
     """The bin of each load: heaviest first, each where its dot product with the room left is highest.
 
     Loads are vectors of shares of the whole, so every bin has room for 1/bins in each dimension.
-    Equal products go to the lower bin.
+    Bytes, the first one, come before balance in the others: bins without room for a load's bytes
+    are left out, and if none has room, the one with most takes it.  Ties go to the lower bin.
     """
     room = [[1.0 / bins] * len(DIMENSIONS) for _ in range(bins)]
     placed = [0] * len(loads)
     for i in sorted(range(len(loads)), key=lambda i: (-max(loads[i]), i)):
         load = loads[i]
-        best = max(range(bins), key=lambda b: (sum(x * y for x, y in zip(load, room[b], strict=True)), -b))
+        free = [b for b in range(bins) if room[b][0] >= load[0]] or [max(range(bins), key=lambda b: room[b][0])]
+        best = max(free, key=lambda b: sum(x * y for x, y in zip(load, room[b], strict=True)))
         placed[i] = best
         room[best] = [y - x for x, y in zip(load, room[best], strict=True)]
     return placed
@@ -86,8 +86,3 @@ def pack_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     sharded = units.join(F.broadcast(places), ["unit", "piece"]).withColumn("part", hash_range(F.col("spread")))
     numbered = with_running_total(sharded, "shard", "part", ["spread", "doc_id"], F.lit(1), "slot")
     return numbered.select("doc_id", "size", "words", "text_crc32", "shard", "slot")
-
-
-def grouping_limit(shards: int = SHARDS) -> int:
-    """The most units that are placed on Spark's driver at once."""
-    return math.ceil(4 * shards * UNITS_PER_SHARD + 6 * shards)

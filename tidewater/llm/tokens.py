@@ -101,8 +101,8 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(np.stack(found, axis=1)).view("<u4").reshape(-1)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterator[tuple[list, list[bytes]]]:
-    """(doc ids, their encoded ids) of each chunk: whole documents, at least CHUNK_IDS ids but for the last."""
+def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes, least: int = CHUNK_IDS) -> Iterator[tuple[list, list[bytes]]]:
+    """(doc ids, their encoded ids) of each chunk: whole documents, at least ``least`` ids but for the last."""
     encoder, docs, ids, held = Encoder(path), [], [], 0
     for batch in batches:
         names, texts = batch["doc_id"].to_pylist(), batch["text"]
@@ -116,7 +116,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterato
                 docs.append(name)
                 ids.append(encoded + end)
                 held += len(ids[-1]) // 4
-                if held >= CHUNK_IDS:
+                if held >= least:
                     yield docs, ids
                     docs, ids, held = [], [], 0
             start += len(part)
@@ -124,7 +124,14 @@ def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterato
         yield docs, ids
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
+def write_token_store(
+    docs: DataFrame,
+    path: str,
+    tokenizer: str | None = None,
+    end_id: int = END_ID,
+    block_ids: int = BLOCK_IDS,
+    chunk_ids: int = CHUNK_IDS,
+) -> None:
     """Encode every whole text, append ``end_id`` to each document, and write the chunks to ``path``.
 
     Documents stand in ascending ``doc_id`` order over the whole table.  A null text has only the
@@ -135,9 +142,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, (names, ids) in enumerate(_chunks(batches, file, end)):
+        for number, (names, ids) in enumerate(_chunks(batches, file, end, chunk_ids)):
             flat = np.frombuffer(b"".join(ids), "<u4")
-            blocks = [to_planes(flat[i : i + BLOCK_IDS]) for i in range(0, len(flat), BLOCK_IDS)]
+            blocks = [to_planes(flat[i : i + block_ids]) for i in range(0, len(flat), block_ids)]
             yield pa.RecordBatch.from_pylist(
                 [{"part": part, "chunk": number, "n_ids": len(flat), "doc_ids": names, "counts": [len(x) // 4 for x in ids], "blocks": blocks}],
                 schema=pa.schema([
