@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ BLOCK_IDS = 65_536
 CHUNK_IDS = 4 * BLOCK_IDS
 END_ID = 2
 _LEVEL = 3
-_CACHED_PIECES = 200_000
+_CACHED_PIECES = 100_000
 _BATCH_CHARACTERS = 500_000
 #: Byte-level vocabularies start a new piece at each single space before a letter or digit.
 _PIECE = re.compile(r"(?= \w)")
@@ -87,6 +88,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One vocabulary and one cache for all tasks that a Python worker runs."""
+    return Encoder(path)
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """The four byte planes of one block of ids, lowest byte first, each compressed."""
     pack = zstandard.ZstdCompressor(level=_LEVEL)
@@ -103,7 +110,7 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes, least: int = CHUNK_IDS) -> Iterator[tuple[list, list[bytes]]]:
     """(doc ids, their encoded ids) of each chunk: whole documents, at least ``least`` ids but for the last."""
-    encoder, docs, ids, held = Encoder(path), [], [], 0
+    encoder, docs, ids, held = _encoder(path), [], [], 0
     for batch in batches:
         names, texts = batch["doc_id"].to_pylist(), batch["text"]
         start = 0
