@@ -12,9 +12,11 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from tidewater.functions.jsontext import parse_json_value
+from tidewater.operators.events import parse_events
 from tidewater.plans import batch, streams
 from tidewater.schemas import RECORD
 from tidewater.sinks.files import write_records
+from tidewater.sources.feeds import page_elements
 from tidewater.sources.topics import file_topic_stream
 from tidewater.streaming import runners as RUN
 
@@ -75,6 +77,15 @@ def test_failed_output_is_seen_while_another_runs(spark):
     assert time.monotonic() - began < 60 and not any(q.isActive for q in queries)
 
 
+def test_repeated_keys_lose_no_event(spark):
+    # Made-up texts; the last of two equal keys counts.
+    text = '{"id":"1","id":"2","type":"PushEvent"}'
+    assert [(r.bad, r.id) for r in parse_events(records(spark, [text])).collect()] == [(False, "2")]
+    page = spark.createDataFrame([("f", 1, dt.datetime(2024, 1, 1), f'[{text},{{"id":"3"}}]')],
+                                 "feed string, poll_seq long, fetched_at timestamp, body string")
+    assert sorted(r.id for r in page_elements(page).collect()) == ["2", "3"]
+
+
 def test_only_one_whole_json_value_parses(spark):
     texts = ['{"a":1}', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "1],[2", "", None, '{"a":']
     rows = spark.createDataFrame([(t,) for t in texts], "t string")

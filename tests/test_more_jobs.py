@@ -15,6 +15,7 @@ from tidewater.operators import ranking as R
 from tidewater.operators import tracing as TR
 from tidewater.operators import wire as W
 from tidewater.plans import backfill, batch, streams
+from tidewater.sinks.files import write_batch_partition
 
 
 def test_top_repos_per_hour_brute_force(spark, sf001):
@@ -79,13 +80,23 @@ def test_backfill_replaces_only_its_dates(spark, sf001):
     lexicon = spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet")
     out = tempfile.mkdtemp(prefix="tidewater-backfill-") + "/metrics"
     everything = backfill.metric_backfill(archive, lexicon)
-    backfill.write_backfill(everything, out)
     day = dt.date(2025, 6, 5)
+
+    def stored():
+        return spark_rows(streams._stored_metrics(spark, out).select(*everything.columns))
+
+    # A stream's micro-batch has stored the day before; the backfill takes its place.
+    for metric in M.METRICS:
+        rows = M.from_metric_rows(metric, everything.filter(F.col("date") == F.lit(day)))
+        write_batch_partition(rows, f"{out}/{metric.name}", 4, ("date",))
+    backfill.write_backfill(everything, out)
+    assert stored() == spark_rows(everything)
     one_day = backfill.metric_backfill(archive.filter(F.col("date") == F.lit(day)), lexicon, day, day)
     assert {r.date for r in one_day.select("date").distinct().collect()} == {day}
-    backfill.write_backfill(one_day, out)
-    stored = spark.read.parquet(out).select(*everything.columns)
-    assert spark_rows(stored) == spark_rows(everything)
+    backfill.write_backfill(one_day, out, day, day)
+    assert stored() == spark_rows(everything)
+    backfill.write_backfill(one_day.limit(0), out, day, day)
+    assert stored() == spark_rows(everything.filter(F.col("date") != F.lit(day)))
     types = M.types_1h(archive).select(F.lit("types_1h").alias("metric"), "window_start", "window_end",
                                        F.col("type").alias("key"), "count", "date")
     assert spark_rows(everything.filter(F.col("metric") == "types_1h")) == spark_rows(types)

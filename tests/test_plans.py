@@ -53,3 +53,11 @@ def test_date_range_on_stored_file(spark, sf001):
     want = sum(1 for r in every if r.date is not None and lo <= r.date.isoformat() <= hi)
     assert parquet_scan(spark, path, lo, hi).count() == want
     assert parquet_scan(spark, path).count() == len(every)
+
+
+def test_approximate_ranking_is_cut_before_the_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in executed(batch.approx_top_repos_per_hour(spark, sf001))
+
+
+def test_redelivery_scans_once(spark, sf001):
+    assert executed(batch.redelivered_records(spark, sf001)).count("FileScan") == 1

@@ -10,7 +10,7 @@ from compare import spark_rows
 
 from tidewater.operators import metrics as M
 from tidewater.plans import batch, streams
-from tidewater.sinks.files import read_stream_output, write_records
+from tidewater.sinks.files import write_records
 from tidewater.sources.topics import file_topic_stream
 from tidewater.streaming import runners as RUN
 
@@ -50,10 +50,11 @@ def test_replay_equals_batch_and_restart_adds_nothing(spark, sf0001):
     for _ in range(2):
         RUN.start_event_table(replay.replay_stream(spark, landing), table, f"{work}/c_events", RUN.ONCE).awaitTermination()
         RUN.start_metric(RUN.read_table_stream(spark, table, RUN.EVENT_TABLE), W1, out, f"{work}/c_w1",
-                         streams.REPLAY_ALLOWANCE, RUN.ONCE).awaitTermination()
-    RUN.flush_open_windows(spark, W1, f"{work}/c_w1", out)
-    got = spark_rows(read_stream_output(spark, out, W1.schema))
-    assert got == spark_rows(batch.events_by_repo_1h(spark, sf0001))
+                         RUN.allowance_for_all(spark.read.parquet(table)), RUN.ONCE).awaitTermination()
+    for _ in range(2):  # a second flush adds nothing, and a plain read finds every window
+        RUN.flush_open_windows(spark, W1, f"{work}/c_w1", out)
+        got = spark_rows(spark.read.parquet(out).drop("batch").select(*W1.schema.names))
+        assert got == spark_rows(batch.events_by_repo_1h(spark, sf0001))
     stored = spark.read.parquet(table)
     assert stored.count() == batch.topic_source(spark, sf0001).count()
 
@@ -68,7 +69,9 @@ def test_table_sinks_equal_batch(spark, sf0001):
 
 
 def test_bounded_intake_and_resume(spark, sf0001):
-    got = spark_rows(streams.bounded_intake(spark, sf0001, max_records=40))
+    # More micro-batches than a query keeps the progress of.
+    got = spark_rows(streams.bounded_intake(spark, sf0001, max_records=spark.read.parquet(
+        f"{sf0001}/event_messages.parquet").count() // 110))
     want = spark_rows(batch.topic_source(spark, sf0001).select("topic", "partition", "offset"))
     assert got == want
     resumed = spark_rows(streams.checkpoint_resume(spark, sf0001, first_batches=1))

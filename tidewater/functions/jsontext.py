@@ -1,9 +1,18 @@
 """Helpers for JSON text held in string or binary columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key; the last value counts.
+
+    By default Spark takes such a text for invalid JSON, and one repeated key would cost a feed
+    page all of its events.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def utf8_text(value: Column) -> Column:
     """Binary message value read as UTF-8 text."""
     return value.cast("string")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import schemas
-from tidewater.functions.jsontext import parse_json_value, starts_as_object, utf8_text
+from tidewater.functions.jsontext import allow_duplicate_keys, parse_json_value, starts_as_object, utf8_text
 from tidewater.functions.timefmt import parse_event_time, utc_date
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -30,6 +30,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     JSON text and ignores unknown fields.  ``bad`` marks a null, empty, invalid
     or non-object value; its parsed fields are all null.
     """
+    allow_duplicate_keys(records.sparkSession)
     text = utf8_text(F.col("value"))
     # The parse comes out of a one-row generator: Catalyst never pushes filters
     # on generated columns below the generator, so however the parsed fields

@@ -150,12 +150,24 @@ def as_metric_rows(metric: Metric, rows: DataFrame) -> DataFrame:
     )
 
 
-def all_metrics(events: DataFrame, labelled_commits: DataFrame) -> DataFrame:
-    """Union of the six metrics in the long layout (metric, window, key, count, date)."""
-    parts = [
-        as_metric_rows(m, m.build(labelled_commits if m.on_commits else events))
-        for m in METRICS
-    ]
+def from_metric_rows(metric: Metric, rows: DataFrame) -> DataFrame:
+    """One metric's rows of the long layout, under the column names of its own output."""
+    return rows.filter(F.col("metric") == F.lit(metric.name)).select(
+        "window_start",
+        "window_end",
+        F.col("key").alias(metric.key),
+        F.col("count").alias(metric.count),
+        "date",
+    )
+
+
+def all_metrics(events: DataFrame, commits: DataFrame, labelled_commits: DataFrame) -> DataFrame:
+    """Union of the six metrics in the long layout (metric, window, key, count, date).
+
+    Only the sentiment metric reads ``labelled_commits``, so no other one pays for the scoring.
+    """
+    sources = {m.name: commits if m.on_commits else events for m in METRICS} | {"sentiment_1h": labelled_commits}
+    parts = [as_metric_rows(m, m.build(sources[m.name])) for m in METRICS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import DEFAULT_DEAD_LETTER_TOPIC
-from tidewater.functions.jsontext import parse_json_value, utf8_text
+from tidewater.functions.jsontext import allow_duplicate_keys, parse_json_value, utf8_text
 from tidewater.functions.timefmt import epoch_seconds_to_hour, floor_time, utc_date
 from tidewater.operators.events import RECORD_KEY
 
@@ -34,6 +34,7 @@ def ingest_throughput(records: DataFrame, seconds: int = 30) -> DataFrame:
 
 def dead_letter_reasons(records: DataFrame, topic: str = DEFAULT_DEAD_LETTER_TOPIC) -> DataFrame:
     """Dead-letter records per (hour of their ``ts``, reason)."""
+    allow_duplicate_keys(records.sparkSession)
     dlq = records.filter(F.col("topic") == F.lit(topic))
     v = parse_json_value(utf8_text(F.col("value")))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -69,9 +70,8 @@ def ingest_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
 def redelivered_records(records: DataFrame) -> DataFrame:
     """Groups of identical records (topic, key, value, headers; nulls equal).
 
-    A SHA-256 digest of each record finds candidate groups while shuffling only
-    digests; the records of candidate groups are then grouped on their actual
-    columns, so the result is exact.
+    Records are told apart by topic and a SHA-256 digest of the rest, so one aggregation over one
+    scan finds the groups and neither values nor headers are shuffled.
     """
     digest = F.sha2(
         F.to_json(
@@ -81,20 +81,13 @@ def redelivered_records(records: DataFrame) -> DataFrame:
         ),
         256,
     )
-    with_digest = records.withColumn("_digest", digest)
-    candidates = with_digest.groupBy("topic", "_digest").agg(F.count("*").alias("_n")).filter(
-        F.col("_n") >= 2
-    )
-    suspects = with_digest.join(candidates.select("topic", "_digest"), ["topic", "_digest"], "left_semi")
-    groups = suspects.groupBy("topic", "key", "value", "headers").agg(
+    groups = records.groupBy("topic", digest.alias("_digest")).agg(
         F.min("offset").alias("first_offset"),
         F.count("*").alias("copies"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    return groups.filter(F.col("copies") >= 2).select(
-        "topic", "first_offset", "copies", "first_ts", "last_ts"
-    )
+    return groups.filter(F.col("copies") >= 2).drop("_digest")
 
 
 def late_data(events: DataFrame, allowance: str = "10 minutes", bucket_seconds: int = 60) -> DataFrame:

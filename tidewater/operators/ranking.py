@@ -59,7 +59,7 @@ def _partition_summaries(counters: int, flush_at: int):
 
 
 def approx_top_repos_per_hour(
-    events: DataFrame, k: int = 10, counters: int = 1000, flush_at: int = 200_000
+    events: DataFrame, k: int = 10, counters: int = 999, flush_at: int = 200_000
 ) -> DataFrame:
     """Approximate top-``k`` repositories per hour from mergeable frequency summaries.
 
@@ -68,8 +68,10 @@ def approx_top_repos_per_hour(
     per-repository counts are never shuffled: only the summaries are, and they
     are merged by summing and reducing again.  Estimates never exceed the true
     count and fall short of it by at most N / (counters + 1) for an hour of N
-    events, so with 1000 counters every repository whose count beats the exact
-    tenth-largest by more than 0.002 N is returned, each within 0.001 N.
+    events, so with 999 counters every repository whose count beats the exact
+    tenth-largest by more than 0.002 N is returned, each within 0.001 N.  Ranks
+    up to 1000 are also as many as Spark cuts per task before it shuffles an hour
+    to be ranked (``spark.sql.optimizer.windowGroupLimitThreshold``).
     """
     keyed = events.select(
         F.when(F.col("id").isNotNull(), F.unix_micros(floor_time(F.col("event_ts"), 3600))).alias("w"),

@@ -155,7 +155,9 @@ def sentiment_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six metrics in the long layout, computed in one batch."""
-    return M.all_metrics(events_table(spark, tables_dir), labelled_commit_rows(spark, tables_dir))
+    return M.all_metrics(
+        events_table(spark, tables_dir), commits_table(spark, tables_dir), labelled_commit_rows(spark, tables_dir)
+    )
 
 
 def active_actors_1h(spark: SparkSession, tables_dir: str) -> DataFrame:

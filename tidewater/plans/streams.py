@@ -9,6 +9,7 @@ time triggers over a Kafka source (:mod:`tidewater.sources.topics`).
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +28,6 @@ from tidewater.sources.topics import file_topic_stream
 from tidewater.streaming import replay
 from tidewater.streaming import runners as RUN
 
-# Lateness allowance that admits every record of a broker-ordered replay of
-# the stored topics (their largest delay is a little over six hours).
-REPLAY_ALLOWANCE = "12 hours"
-
-BACKFILL_TABLE = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-
 RECORD_POSITION = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -58,7 +44,7 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = table_path(tables_dir, "event_messages")
     if is_folder(spark, path):
-        return file_topic_stream(spark, path)
+        return file_topic_stream(spark, path, max_files_per_trigger=RUN.FILES_PER_BATCH)
     return file_topic_stream(spark, tables_dir, file_glob="event_messages.parquet")
 
 
@@ -106,10 +92,11 @@ def _run_metrics(
     outputs = {m.name: f"{work}/metrics/{m.name}" for m in metrics}
     on_events = [m for m in metrics if not m.on_commits]
     on_commits = [m for m in metrics if m.on_commits]
+    allowance = RUN.allowance_for_all(S.read_table(spark, event_table, RUN.EVENT_TABLE))
 
     def start(m: M.Metric, table: str, schema: T.StructType):
         src = RUN.read_table_stream(spark, table, schema)
-        return RUN.start_metric(src, m, outputs[m.name], f"{work}/ckpt/{m.name}", REPLAY_ALLOWANCE, RUN.ONCE)
+        return RUN.start_metric(src, m, outputs[m.name], f"{work}/ckpt/{m.name}", allowance, RUN.ONCE)
 
     for _ in range(runs):
         with RUN.state_partitions(spark):
@@ -136,21 +123,20 @@ def metric_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "metric_sink")
     metric = M.METRICS[0]
     out = _run_metrics(spark, tables_dir, work, [metric], runs=2)[metric.name]
-    return S.read_stream_output(spark, out, metric.schema)
+    return RUN.read_metric(spark, metric, out)
 
 
 def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six metrics from one parsed stream, each to its own output, as one long table."""
     work = run_folder(spark, "metric_fanout")
-    outputs = _run_metrics(spark, tables_dir, work, list(M.METRICS), with_spans=True)
-    parts = [
-        M.as_metric_rows(m, S.read_stream_output(spark, outputs[m.name], m.schema))
-        for m in M.METRICS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _run_metrics(spark, tables_dir, work, list(M.METRICS), with_spans=True)
+    return _stored_metrics(spark, f"{work}/metrics")
+
+
+def _stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The six metric outputs under ``folder`` as one long table."""
+    parts = [M.as_metric_rows(m, RUN.read_metric(spark, m, f"{folder}/{m.name}")) for m in M.METRICS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int = 3) -> DataFrame:
@@ -165,6 +151,7 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int =
     table, table_ckpt = f"{work}/events", f"{work}/ckpt/events"
     metric = M.METRICS[0]
     out, ckpt = f"{work}/metrics/{metric.name}", f"{work}/ckpt/{metric.name}"
+    allowance = RUN.allowance_for_all(B.events_table(spark, tables_dir))
 
     def run(trigger: dict, stop_after: int | None) -> None:
         with RUN.state_partitions(spark):
@@ -175,13 +162,13 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int =
             _stop_after_batches(events_q, stop_after)
         src = RUN.read_table_stream(spark, table, RUN.EVENT_TABLE)
         with RUN.state_partitions(spark):
-            metric_q = RUN.start_metric(src, metric, out, ckpt, REPLAY_ALLOWANCE, RUN.ONCE)
+            metric_q = RUN.start_metric(src, metric, out, ckpt, allowance, RUN.ONCE)
         metric_q.awaitTermination()
 
     run({"processingTime": "2 seconds"}, first_batches)
     run(RUN.ONCE, None)
     RUN.flush_open_windows(spark, metric, ckpt, out)
-    return S.read_stream_output(spark, out, metric.schema)
+    return RUN.read_metric(spark, metric, out)
 
 
 def _stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
@@ -203,7 +190,10 @@ def _stop_after_batches(query, batches: int, timeout_s: float = 600.0) -> None:
 
 
 def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200) -> DataFrame:
-    """Every event-topic record, taken at most ``max_records`` per micro-batch."""
+    """Every event-topic record, taken at most ``max_records`` per micro-batch.
+
+    Each micro-batch takes one landed file, and no file holds more than ``max_records``.
+    """
     work = run_folder(spark, "bounded_intake")
     landing = f"{work}/landing"
     replay.land_for_replay(read_table(spark, tables_dir, "event_messages"), landing, max_records)
@@ -215,9 +205,6 @@ def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200)
         .start(f"{work}/out")
     )
     q.awaitTermination()
-    largest = max((p["numInputRows"] for p in q.recentProgress), default=0)
-    if largest > max_records:
-        raise RuntimeError(f"a micro-batch read {largest} records, above the cap {max_records}")
     return S.read_table(spark, f"{work}/out", RECORD_POSITION)
 
 
@@ -251,7 +238,6 @@ def metric_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = run_folder(spark, "metric_backfill")
     write_backfill(backfill_job(spark, tables_dir), f"{work}/metrics")
-    back = S.read_table(spark, f"{work}/metrics", BACKFILL_TABLE)
-    return back.select("metric", "window_start", "window_end", "key", "count", "date")
-
-
+    return _stored_metrics(spark, f"{work}/metrics").select(
+        "metric", "window_start", "window_end", "key", "count", "date"
+    )

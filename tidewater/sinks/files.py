@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.schemas import RECORD
 
-FINAL_PART = "_final"
-
 
 def write_records(
     records: DataFrame, folder: str, records_per_file: int | None = None, mode: str = "errorifexists"
@@ -113,19 +111,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_stream_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by a stream sink plus rows flushed at end of input."""
-    main = read_table(spark, path, schema)
-    final = f"{path}/{FINAL_PART}"
-    try:
-        flushed = read_table(spark, final, schema)
-    except Exception as exc:  # the flush folder only exists after a flush
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return main
-        raise
-    return main.unionByName(flushed)
-
-
 def dead_letter_envelopes(dead: DataFrame) -> DataFrame:
     """original, reason and ts (epoch seconds at write time)."""
     return dead.select(

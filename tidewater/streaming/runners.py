@@ -31,7 +31,7 @@ from tidewater.operators import events as E
 from tidewater.operators import metrics as M
 from tidewater.operators import sentiment as SE
 from tidewater.operators import tracing as TR
-from tidewater.sinks.files import FINAL_PART, start_table_stream, write_batch_partition
+from tidewater.sinks.files import start_table_stream, write_batch_partition
 
 DEFAULT_ALLOWANCE = "10 minutes"
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -71,6 +71,10 @@ COMMIT_TABLE = T.StructType(
 )
 
 
+#: Batch number of the windows that the end of input closed.
+END_OF_INPUT = -1
+#: Most files of a stored table that one micro-batch takes.
+FILES_PER_BATCH = 1000
 #: State partitions of a query for its whole life; more for metrics with many keys.
 STATE_PARTITIONS = 16
 
@@ -95,7 +99,7 @@ def state_partitions(spark: SparkSession, partitions: int = STATE_PARTITIONS) ->
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stream the rows a file sink has committed to ``path``."""
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def start_event_table(
@@ -149,25 +153,47 @@ def start_metric(
     allowance: str = DEFAULT_ALLOWANCE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append a metric's finished windows to its date-partitioned folder."""
-    rows = metric.build(source.withWatermark("event_ts", allowance))
-    return start_table_stream(rows, output, checkpoint, "date", trigger or DEFAULT_TRIGGER, metric.name)
+    """Append a metric's finished windows to its folder, by date and micro-batch.
 
+    A micro-batch that is run again after a failure replaces its own partitions, so each window
+    is stored once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, output, batch_id, ("date",))
+
+    return (
+        metric.build(source.withWatermark("event_ts", allowance))
+        .writeStream.foreachBatch(write)
+        .outputMode("append")
+        .queryName(metric.name)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
+def read_metric(spark: SparkSession, metric: M.Metric, output: str) -> DataFrame:
+    """The stored windows of a metric, whether a stream, its flush or a backfill wrote them."""
+    return spark.read.schema(metric.schema).parquet(output).select(*metric.schema.names)
 
-def flush_open_windows(spark: SparkSession, metric: M.Metric, checkpoint: str, output: str) -> int:
-    """Write the windows still open in a metric query's state; returns how many.
+
+def flush_open_windows(spark: SparkSession, metric: M.Metric, checkpoint: str, output: str) -> None:
+    """Write the windows still open in a metric query's state.
 
     Only for a bounded input that has been fully processed (for example an
-    available-now replay or a backfill): the end of input closes every
-    window.  The rows go to ``<output>/_final``, which
-    :func:`tidewater.sinks.files.read_stream_output` reads with the rest.
+    available-now replay): the end of input closes every window.  They go to
+    partitions of their own beside those of the micro-batches, which a second
+    flush replaces.
     """
     try:
         state = spark.read.format("statestore").load(checkpoint)
     except Exception as exc:  # an input without records leaves no state
-        if "COMMITTED_BATCH_UNAVAILABLE" in str(exc):
-            return 0
-        raise
+        if "COMMITTED_BATCH_UNAVAILABLE" not in str(exc):
+            raise
+        # Writing no rows makes the folder, so that the empty metric can be read.
+        write_batch_partition(spark.createDataFrame([], metric.schema), output, END_OF_INPUT, ("date",))
+        return
     start = F.col("key.window.start")
     key_fields = state.schema["key"].dataType.fieldNames()
     # A constant grouping key (tz_24h's null timezone) is not kept in the state.
@@ -183,10 +209,14 @@ def flush_open_windows(spark: SparkSession, metric: M.Metric, checkpoint: str, o
         F.col("value.count").alias(metric.count),
         utc_date(start).alias("date"),
     )
-    n = rows.count()
-    if n:
-        rows.write.mode("append").partitionBy("date").parquet(f"{output}/{FINAL_PART}")
-    return n
+    write_batch_partition(rows, output, END_OF_INPUT, ("date",))
+
+
+def allowance_for_all(events: DataFrame) -> str:
+    """The lateness allowance that admits each of ``events``, in whatever order they come."""
+    first, last = F.unix_seconds(F.min("event_ts")), F.unix_seconds(F.max("event_ts"))
+    span = events.agg((last - first).alias("span")).first()["span"]
+    return f"{(span or 0) + 1} seconds"
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
