@@ -21,14 +21,15 @@ _FIELDS = [
 ]
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, more: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
     """Parse every record's value as one JSON event; all record columns are kept.
 
     The value is parsed once into a VARIANT and each schema field is cast out
     of it.  Casting a VARIANT nulls just the field (or array element) of the
     wrong kind, leaves other fields intact, turns non-string scalars into their
     JSON text and ignores unknown fields.  ``bad`` marks a null, empty, invalid
-    or non-object value; its parsed fields are all null.
+    or non-object value; its parsed fields are all null.  ``more`` adds fields
+    outside the event schema, each as (column, JSON path, type).
     """
     allow_duplicate_keys(records.sparkSession)
     text = utf8_text(F.col("value"))
@@ -48,7 +49,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     fields = [
         F.when(~F.col("bad"), F.try_variant_get(F.col("_json"), path, ddl)).alias(name)
-        for name, path, ddl in _FIELDS
+        for name, path, ddl in (*_FIELDS, *more)
     ]
     return with_variant.select(*records.columns, "bad", *fields)
 

@@ -200,3 +200,19 @@ def fork_bursts_1h(events: DataFrame, min_forks: int = 3) -> DataFrame:
     forks = events.filter(F.col("type") == F.lit("ForkEvent"))
     hourly = windowed_count(forks, HOUR, "repo_name", "repo_name", "id", "forks")
     return hourly.filter(F.col("repo_name").isNotNull() & (F.col("forks") >= F.lit(min_forks)))
+
+
+def language_trends_24h(events: DataFrame, languages: DataFrame) -> DataFrame:
+    """Events (non-null ids) per repository language per UTC day, to show which ones are trending.
+
+    A repository without a known language counts under null.  Events are counted per repository
+    before the languages are joined, so a hot repository is one row per day in the join.
+    """
+    known = languages.groupBy("repo_name").agg(F.max("language").alias("language"))
+    daily = windowed_count(events, DAY, "repo_name", "repo_name", "id", "count")
+    return (
+        daily.join(known, "repo_name", "left")
+        .groupBy("window_start", "window_end", "language", "date")
+        .agg(F.sum("count").alias("count"))
+        .select("window_start", "window_end", "language", "count", "date")
+    )

@@ -14,6 +14,7 @@ from tidewater.operators import ranking as R
 from tidewater.operators import sentiment as SE
 from tidewater.operators import summary as SUM
 from tidewater.operators import tracing as TR
+from tidewater.operators import upkeep as U
 from tidewater.operators import wire as W
 from tidewater.sources import feeds
 from tidewater.sources.tables import parquet_scan as scan_table
@@ -168,6 +169,19 @@ def fork_bursts_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.fork_bursts_1h(events_table(spark, tables_dir))
 
 
+def language_trends_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.language_trends_24h(events_table(spark, tables_dir), read_table(spark, tables_dir, "repo_languages"))
+
+
+def dependency_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.dependency_health(topic_table(spark, tables_dir))
+
+
+def credential_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaked credentials in the stored documents, read as commit messages."""
+    return U.credential_leaks(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
 def top_repos_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_repos_per_hour(events_by_repo_1h(spark, tables_dir))
 
@@ -195,6 +209,14 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.sentiment_label(commits_table(spark, tables_dir), lexicon(spark, tables_dir))
 
 
+def scorer_comparison(
+    spark: SparkSession, tables_dir: str, scorer: SE.Scorer = SE.score_without_negation
+) -> DataFrame:
+    """Commits per pair of labels that the lexicon scorer and ``scorer`` give them."""
+    commits = commits_table(spark, tables_dir).select(*SE.COMMIT_KEY, "message")
+    return SE.scorer_comparison(commits, lexicon(spark, tables_dir), scorer)
+
+
 def rule_based_sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     commits = commits_table(spark, tables_dir).select(*SE.COMMIT_KEY, "message")
     scored = SE.rule_based_score(commits, SE.COMMIT_KEY, lexicon(spark, tables_dir))

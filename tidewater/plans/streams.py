@@ -111,7 +111,7 @@ def _run_metrics(
                 first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
         RUN.await_all(first)
         with RUN.state_partitions(spark):
-            second = [start(m, commit_table, RUN.COMMIT_TABLE) for m in on_commits]
+            second = [start(m, commit_table, RUN.STORED_COMMITS) for m in on_commits]
         RUN.await_all(second)
     for m in metrics:
         RUN.flush_open_windows(spark, m, f"{work}/ckpt/{m.name}", outputs[m.name])
@@ -139,6 +139,45 @@ def _stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def live_activity_job(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Run the live job over the stored topics until all is processed; a ledger of what it stored.
+
+    One row per output and date: stored rows, and for a metric the sum of its counts.
+    """
+    work = run_folder(spark, "live_activity")
+    queries = RUN.start_live_activity(
+        _topic_stream(spark, tables_dir), read_table(spark, tables_dir, "sentiment_lexicon"), work,
+        RUN.allowance_for_all(B.events_table(spark, tables_dir)), trigger or {"processingTime": "1 second"},
+    )
+    try:
+        for query in queries.values():
+            query.processAllAvailable()
+    finally:
+        for query in queries.values():
+            query.stop()
+    for m in M.METRICS:
+        RUN.flush_open_windows(spark, m, f"{work}/checkpoints/{m.name}", f"{work}/{m.name}")
+    return _ledger(spark, work)
+
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """``output, date, rows, total`` of the outputs that the live job keeps under ``folder``."""
+    no_total = F.lit(None).cast("long")
+    parts = [
+        (S.read_table(spark, f"{folder}/event_table", RUN.EVENT_TABLE), "event_table_sink", F.col("date"), no_total),
+        (S.read_table(spark, f"{folder}/commit_table", RUN.COMMIT_TABLE), "commit_table_sink", F.col("date"), no_total),
+        (spark.read.schema("trace_id string, date date").parquet(f"{folder}/spans"), "trace_spans",
+         F.lit(None).cast("date"), no_total),
+    ] + [
+        (RUN.read_metric(spark, m, f"{folder}/{m.name}"), m.name, F.col("date"), F.col(m.count)) for m in M.METRICS
+    ]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("output"), date.alias("date"), total.alias("total"))
+        .groupBy("output", "date").agg(F.count("*").alias("rows"), F.sum("total").alias("total"))
+        for rows, name, date, total in parts
+    ])
+
+
 def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int = 3) -> DataFrame:
     """events_by_repo_1h over a replay stopped after some micro-batches and resumed.
 

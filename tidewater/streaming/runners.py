@@ -71,6 +71,8 @@ COMMIT_TABLE = T.StructType(
 )
 
 
+#: Commit table as stored: with the micro-batch that each row came in.
+STORED_COMMITS = T.StructType([*COMMIT_TABLE.fields, T.StructField("batch", T.LongType())])
 #: Batch number of the windows that the end of input closed.
 END_OF_INPUT = -1
 #: Most files of a stored table that one micro-batch takes.
@@ -111,7 +113,12 @@ def start_event_table(
 
 
 def start_commit_table(
-    events: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    lexicon: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    scorer: SE.Scorer = SE.score_rows,
 ) -> StreamingQuery:
     """Store one sentiment-labelled row per commit, partitioned by date.
 
@@ -121,7 +128,7 @@ def start_commit_table(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = SE.labelled_commits(E.explode_commits(batch).drop("author_name"), lexicon)
+        rows = SE.labelled_commits(E.explode_commits(batch).drop("author_name"), lexicon, scorer=scorer)
         labelled = rows.select(
             *SE.COMMIT_KEY, "repo_name", "sha", "message", "event_ts", "sentiment",
             utc_date(F.col("event_ts")).alias("date"),
@@ -228,6 +235,50 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     )
 
 
+def start_live_activity(
+    records: DataFrame,
+    lexicon: DataFrame,
+    folder: str,
+    allowance: str = DEFAULT_ALLOWANCE,
+    trigger: dict | None = None,
+    scorer: SE.Scorer = SE.score_rows,
+) -> dict[str, StreamingQuery]:
+    """Keep event table, commit table, spans and the six metrics under ``folder`` up to date.
+
+    ``records`` is a topic stream, from Kafka or files.  Each output is a folder of its own name
+    and resumes from its own checkpoint when the job is started again on the same folder.  Hand
+    the queries to :func:`await_all`, which stops all and raises as soon as one fails.  They come
+    in an order in which every query follows the one whose table it reads.
+    """
+    spark = records.sparkSession
+
+    def checkpoint(name: str) -> str:
+        return f"{folder}/checkpoints/{name}"
+
+    event_table, commit_table = f"{folder}/event_table", f"{folder}/commit_table"
+    # A stream can only read a folder that exists; writing no rows makes it and changes nothing in it.
+    for table, schema in ((event_table, EVENT_TABLE), (commit_table, COMMIT_TABLE)):
+        write_batch_partition(spark.createDataFrame([], schema), table, 0, ("date",))
+    with state_partitions(spark):
+        queries = {"event_table": start_event_table(records, event_table, checkpoint("event_table"), trigger)}
+        try:
+            events = read_table_stream(spark, event_table, EVENT_TABLE)
+            queries["commit_table"] = start_commit_table(
+                events, lexicon, commit_table, checkpoint("commit_table"), trigger, scorer
+            )
+            queries["spans"] = start_span_table(events, f"{folder}/spans", checkpoint("spans"), trigger)
+            commits = read_table_stream(spark, commit_table, STORED_COMMITS)
+            for m in M.METRICS:
+                queries[m.name] = start_metric(
+                    commits if m.on_commits else events, m, f"{folder}/{m.name}", checkpoint(m.name), allowance, trigger
+                )
+        except Exception:
+            for q in queries.values():
+                q.stop()
+            raise
+    return queries
+
+
 def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query has ended; the first failure stops the others at once and is raised."""
     queries = list(queries)
