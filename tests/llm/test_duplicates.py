@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from texts import document_rows, documents, no_documents, words
 
 from tidewater.llm import near_duplicates, repeated_passages, shingles
@@ -39,6 +40,16 @@ def test_near_duplicate_classes(spark, monkeypatch, blocks):
     assert len(found) == len(document_rows())
 
 
+def test_repeated_rows_are_one_document(spark):
+    docs = documents(spark)
+    again = docs.unionByName(docs.where("doc_id % 3 = 0")).unionByName(docs.where("doc_id = 62").withColumn("text", F.lit("")))
+    found = near_duplicates.near_duplicate_classes(again).collect()
+    assert {r.doc_id: r.class_id for r in found} == _true_classes() and len(found) == len(document_rows())
+    kept = near_duplicates.keep_first_of_each_class(again)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(_true_classes().values()))
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicate_classes(no_documents(spark)).count() == 0
     assert repeated_passages.remove_repeated_passages(no_documents(spark)).count() == 0

@@ -195,15 +195,36 @@ def _verified(docs: DataFrame, texts: DataFrame, families: DataFrame) -> DataFra
     return rows.sortWithinPartitions("meeting", "member").mapInArrow(run, "a long, b long")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``: the one with the greatest text in byte order.
+
+    Only the rows of repeated ids are grouped.  Rows with a null ``doc_id`` all stay.
+    """
+    path = run_folder(docs.sparkSession, "near-repeated-ids")
+    counted = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    counted.where("rows > 1").select("doc_id").write.parquet(path)
+    repeated = docs.sparkSession.read.parquet(path)
+    count = repeated.count()
+    if not count:
+        return docs
+    side = small_side(repeated, count)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    greatest = docs.join(side, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max_by(row, F.coalesce("text", F.lit(""))).alias("_row")
+    )
+    return docs.join(side, "doc_id", "left_anti").select(*docs.columns).unionByName(greatest.select("_row.*"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: the least ``doc_id`` of all documents linked with it, directly or not.
 
     Two documents are linked if the weighted Jaccard similarity of their five-word shingles, with
     their counts, is 0.8 or more; a text of one to four words is one shingle.  A document without
     words (null, empty or only white space) is linked to none.  ``doc_id`` must be an integer; rows
-    with a null ``doc_id`` are left out.  A pair at exactly 0.8 meets in no bucket with a chance of
-    1 in 20,000.
+    with a null ``doc_id`` are left out.  Rows with equal ``doc_id`` are one document and give one
+    row (``one_row_per_id``).  A pair at exactly 0.8 meets in no bucket with a chance of 1 in 20,000.
     """
+    docs = one_row_per_id(docs.select("doc_id", "text"))
     signed = _signed(docs)
     same = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("member"))
     path = run_folder(docs.sparkSession, "near-texts")
@@ -223,7 +244,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_first_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate with a smaller ``doc_id``."""
+    """``docs`` without the documents that have a near duplicate with a smaller ``doc_id``.
+
+    Of rows with equal ``doc_id`` one stays (``one_row_per_id``).  Rows with a null one all stay.
+    """
+    docs = one_row_per_id(docs)
     path = run_folder(docs.sparkSession, "near-copies")
     near_duplicate_classes(docs).where("class_id <> doc_id").select("doc_id").write.parquet(path)
     copies = docs.sparkSession.read.parquet(path)
