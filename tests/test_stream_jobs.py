@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ingest as I
 from tidewater.operators import wire as W
+from tidewater.plans import batch as B
+from tidewater.plans import streams
 from tidewater.sinks.files import DEAD_LETTER_BATCHES
 from tidewater.sources import feeds
 from tidewater.sources.topics import file_topic_stream
@@ -48,15 +50,28 @@ def test_framed_consume_stream(spark, sf001):
     assert spark_rows(dead.select("original", "reason")) == spark_rows(W.framed_dead_letters(decoded))
 
 
-def test_stream_dedup_one_page_per_batch(spark, sf001):
+def test_first_sightings_do_not_depend_on_batches(spark, sf001):
     work = tempfile.mkdtemp(prefix="tidewater-dedup-")
     pages = spark.read.parquet(f"{sf001}/feed_pages.parquet")
-    replay.land_pages(pages, f"{work}/landing", 1)
-    stream = jobs.first_sightings_stream(replay.page_stream(spark, f"{work}/landing", 1), "30 days")
-    stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt").trigger(
-        availableNow=True).start(f"{work}/out").awaitTermination()
-    got = spark_rows(spark.read.parquet(f"{work}/out"))
-    assert got == spark_rows(I.first_sightings(feeds.page_elements(pages)))
+    want = spark_rows(I.first_sightings(feeds.page_elements(pages)))
+    replay.land_pages(pages, f"{work}/landing", 7)
+    for files_per_batch in (3, None):
+        out = f"{work}/out-{files_per_batch}"
+        for _ in range(2):  # the second run resumes and writes nothing
+            jobs.start_first_sightings(replay.page_stream(spark, f"{work}/landing", files_per_batch), out,
+                                       f"{out}-ckpt", days=30, trigger=ONCE).awaitTermination()
+        assert spark_rows(spark.read.parquet(out).select("id", "feed", "poll_seq", "pos")) == want
+
+
+def test_registered_jobs_return_what_they_wrote(spark, sf001):
+    for job, batch in (
+        (streams.ingest_feed_pages, B.feed_to_topics), (streams.first_sightings, B.stream_dedup),
+        (streams.publish_framed_avro, B.topic_to_framed_avro), (streams.consume_framed_avro, B.framed_topic_consume),
+    ):
+        want = batch(spark, sf001)
+        got = job(spark, sf001)
+        assert dict(got.dtypes) == dict(want.dtypes)
+        assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
 def test_framed_publish_stream(spark, sf001):

@@ -9,6 +9,7 @@ from tidewater import DEFAULT_DEAD_LETTER_TOPIC
 from tidewater.functions.jsontext import allow_duplicate_keys, parse_json_value, utf8_text
 from tidewater.functions.timefmt import epoch_seconds_to_hour, floor_time, utc_date
 from tidewater.operators.events import RECORD_KEY
+from tidewater.session import run_folder
 
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
@@ -98,10 +99,13 @@ def late_data(events: DataFrame, allowance: str = "10 minutes", bucket_seconds:
     allowance; a record is late when its hour window ends at or before it.
     The running maximum is computed in two levels: per bucket of broker time,
     then carried across buckets over one row per bucket, so no single task
-    scans all records.
+    scans all records.  Both levels read the times from a stored copy, so the
+    messages are parsed once.
     """
+    spark, path = events.sparkSession, run_folder(events.sparkSession, "record-times")
     bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(bucket_seconds * 1_000_000))
-    rows = events.select(*RECORD_KEY, "ingest_ts", "event_ts", bucket.alias("_b"))
+    events.select(*RECORD_KEY, "ingest_ts", "event_ts", bucket.alias("_b")).write.parquet(path)
+    rows = spark.read.parquet(path)
     inside = Window.partitionBy("_b").orderBy("ingest_ts", *RECORD_KEY).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.headers import outgoing_trace_headers
+from tidewater.operators import events as E
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
 from tidewater.plans import batch as B
@@ -25,9 +26,12 @@ from tidewater.sinks import files as S
 from tidewater.sources import feeds
 from tidewater.sources.tables import is_folder, read_table, table_path
 from tidewater.sources.topics import file_topic_stream
-from tidewater.streaming import replay
+from tidewater.streaming import jobs, replay
 from tidewater.streaming import runners as RUN
 
+# Columns that tell where a feed element or a topic record came from.
+ELEMENT = "feed string, poll_seq long, pos int"
+RECORD = "topic string, partition int, offset long"
 RECORD_POSITION = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -37,15 +41,86 @@ RECORD_POSITION = T.StructType(
 )
 
 
-def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored broker log, read as a stream of its event topics.
+def _topic_stream(spark: SparkSession, tables_dir: str, table: str = "event_messages") -> DataFrame:
+    """A stored broker log, read as a stream of its event topics.
 
     A table is a folder of Parquet files, or one file, which a file stream finds in its folder.
     """
-    path = table_path(tables_dir, "event_messages")
+    path = table_path(tables_dir, table)
     if is_folder(spark, path):
         return file_topic_stream(spark, path, max_files_per_trigger=RUN.FILES_PER_BATCH)
-    return file_topic_stream(spark, tables_dir, file_glob="event_messages.parquet")
+    return file_topic_stream(spark, tables_dir, file_glob=f"{table}.parquet")
+
+
+def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feed pages as a stream that takes them all in one micro-batch.
+
+    Files of a stored table come in no order of time, which the feed cursors need between batches.
+    """
+    path = table_path(tables_dir, "feed_pages")
+    if is_folder(spark, path):
+        return replay.page_stream(spark, path, None)
+    return replay.page_stream(spark, tables_dir, None, file_glob="feed_pages.parquet")
+
+
+def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the feed ingest over the stored pages; the records and dead letters that it wrote.
+
+    Records go to a folder per topic, dead letters to a table of their own, and the cursor of each
+    feed is stored, so a restart publishes nothing twice.
+    """
+    work = run_folder(spark, "feed_ingest")
+    with RUN.state_partitions(spark):
+        query = jobs.start_feed_ingest(
+            _page_stream(spark, tables_dir), f"{work}/records", f"{work}/dead_letters", f"{work}/cursors",
+            f"{work}/ckpt", trigger=RUN.ONCE,
+        )
+    query.awaitTermination()
+    routed = spark.read.schema(f"{ELEMENT}, topic string, key binary, value string").parquet(f"{work}/records")
+    dead = spark.read.schema(f"{ELEMENT}, topic string, original string, reason string").parquet(f"{work}/dead_letters")
+    return routed.select(*I.ELEMENT_KEY, "topic", "key", "value", F.lit(None).cast("string").alias("reason")).unionByName(
+        dead.select(*I.ELEMENT_KEY, "topic", F.lit(None).cast("binary").alias("key"),
+                    F.col("original").alias("value"), "reason")
+    )
+
+
+def first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored pages and write each feed event once, where it was first seen."""
+    work = run_folder(spark, "first_sightings")
+    jobs.start_first_sightings(
+        _page_stream(spark, tables_dir), f"{work}/events", f"{work}/ckpt", trigger=RUN.ONCE
+    ).awaitTermination()
+    return S.read_table(spark, f"{work}/events", jobs.SIGHTINGS).select("id", *I.ELEMENT_KEY)
+
+
+def publish_framed_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-encode the stored JSON topics as framed Avro; the records and failures that were written."""
+    work = run_folder(spark, "framed_publish")
+    jobs.start_framed_publish(
+        _topic_stream(spark, tables_dir), read_table(spark, tables_dir, "schema_catalog"), f"{work}/records",
+        f"{work}/dead_letters", f"{work}/ckpt", RUN.ONCE,
+    ).awaitTermination()
+    good = spark.read.schema(f"{RECORD}, schema_id long, format string, value binary").parquet(f"{work}/records")
+    dead = spark.read.schema(f"{RECORD}, schema_id long, reason string").parquet(f"{work}/dead_letters")
+    return good.select(
+        *E.RECORD_KEY, "schema_id", "format", "value", F.lit(None).cast("string").alias("error")
+    ).unionByName(
+        dead.select(*E.RECORD_KEY, "schema_id", F.lit(None).cast("string").alias("format"),
+                    F.lit(None).cast("binary").alias("value"), F.col("reason").alias("error"))
+    )
+
+
+def consume_framed_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the stored framed topics into an event table, failures to dead letters; the table."""
+    work = run_folder(spark, "framed_consume")
+    jobs.start_framed_consume(
+        _topic_stream(spark, tables_dir, "framed_messages"), read_table(spark, tables_dir, "schema_catalog"),
+        f"{work}/events", f"{work}/dead_letters", f"{work}/ckpt", RUN.ONCE,
+    ).awaitTermination()
+    return spark.read.schema(
+        f"{RECORD}, id string, type string, actor_login string, repo_name string, created_at string, "
+        "ingest_ts timestamp, event_ts timestamp, date date"
+    ).parquet(f"{work}/events").drop("batch")
 
 
 def _build_event_table(spark: SparkSession, tables_dir: str, work: str) -> str:

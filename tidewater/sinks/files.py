@@ -111,9 +111,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def dead_letter_envelopes(dead: DataFrame) -> DataFrame:
-    """original, reason and ts (epoch seconds at write time)."""
+def dead_letter_envelopes(dead: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``keep``, original, reason and ts (epoch seconds at write time)."""
     return dead.select(
+        *keep,
         F.col("original").cast("string").alias("original"),
         "reason",
         F.unix_seconds(F.current_timestamp()).alias("ts"),
@@ -130,10 +131,13 @@ DEAD_LETTER_BATCHES = T.StructType(
 )
 
 
-def write_dead_letters_batch(dead: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch of dead letters; a retried batch replaces its own output."""
+def write_dead_letters_batch(dead: DataFrame, folder: str, batch_id: int, keep: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch of dead letters; a retried batch replaces its own output.
+
+    ``keep`` names columns to store besides, such as those that tell where the failed record stood.
+    """
     (
-        dead_letter_envelopes(dead)
+        dead_letter_envelopes(dead, keep)
         .withColumn("batch", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

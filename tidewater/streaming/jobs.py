@@ -9,6 +9,7 @@ partition overwrite, so a retried micro-batch replaces exactly its own output
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater import DEFAULT_TOPIC_PREFIX
 from tidewater.operators import ingest as I
 from tidewater.operators import wire as W
+from tidewater.operators.events import RECORD_KEY
 from tidewater.functions.headers import outgoing_trace_headers
+from tidewater.functions.timefmt import utc_date
 from tidewater.sinks.files import topic_sink_kafka, write_batch_partition, write_dead_letters_batch
 from tidewater.sources import feeds
 
@@ -25,21 +28,34 @@ CURSORS = T.StructType(
     [
         T.StructField("feed", T.StringType()),
         T.StructField("cursor", T.StringType()),
+    ]
+)
+#: First sightings as stored: the day of the page, and the micro-batch that wrote the row.
+SIGHTINGS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("poll_seq", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("date", T.DateType()),
         T.StructField("batch", T.LongType()),
     ]
 )
 
 
-def cursors_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Each feed's cursor as committed by the latest micro-batch before ``batch_id``."""
+def _stored(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
+    """What earlier micro-batches wrote to ``folder``, or None if they wrote nothing."""
     try:
-        stored = spark.read.schema(CURSORS).parquet(folder)
-    except Exception as exc:  # nothing stored before the first micro-batch
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    earlier = stored.filter(F.col("batch") < batch_id)
-    return earlier.groupBy("feed").agg(F.max_by("cursor", "batch").alias("cursor"))
+
+
+def cursors_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Each feed's cursor before ``batch_id``; every micro-batch stores those of all feeds."""
+    return _stored(spark, f"{folder}/batch={batch_id - 1}", CURSORS)
 
 
 def start_feed_ingest(
@@ -81,10 +97,8 @@ def start_feed_ingest(
                     "headers", outgoing_trace_headers(F.col("feed"), F.col("poll_seq"), F.col("pos"))
                 )
                 topic_sink_kafka(traced, kafka_servers)
-            dead = routed.filter(F.col("reason").isNotNull()).select(
-                F.col("value").alias("original"), "reason"
-            )
-            write_dead_letters_batch(dead, dead_letters_out, batch_id)
+            dead = routed.filter(F.col("reason").isNotNull()).withColumnRenamed("value", "original")
+            write_dead_letters_batch(dead, dead_letters_out, batch_id, keep=("topic", *I.ELEMENT_KEY))
             write_batch_partition(I.next_cursors(elements, seeds), cursors_out, batch_id)
         finally:
             elements.unpersist()
@@ -142,10 +156,10 @@ def start_framed_publish(
                 "topic", "partition", "offset", F.col("value").cast("string").alias("original")
             )
             failed = encoded.filter(F.col("error").isNotNull()).select(
-                "topic", "partition", "offset", F.col("error").alias("reason")
+                *RECORD_KEY, "schema_id", F.col("error").alias("reason")
             )
-            dead = failed.join(originals, ["topic", "partition", "offset"]).select("original", "reason")
-            write_dead_letters_batch(dead, dead_letters_out, batch_id)
+            dead = failed.join(originals, RECORD_KEY)
+            write_dead_letters_batch(dead, dead_letters_out, batch_id, keep=(*RECORD_KEY, "schema_id"))
         finally:
             encoded.unpersist()
 
@@ -153,34 +167,26 @@ def start_framed_publish(
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def first_sightings_stream(pages: DataFrame, allowance: str = "1 day") -> DataFrame:
-    """Streaming first sighting of each publishable id across overlapping pages.
+def start_first_sightings(
+    pages: DataFrame, out: str, checkpoint: str, days: int = 7, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write the first sighting of each publishable id once, however many pages carry it.
 
-    Inside a page the oldest copy of an id is kept with array functions on the
-    page row (no state); across pages ``dropDuplicatesWithinWatermark`` keeps
-    the first copy seen, holding one state entry per id until the watermark on
-    fetch time passes it.  With one page per feed per micro-batch this is the
-    exact first occurrence; copies in the same micro-batch from different
-    pages are resolved in arrival order.
+    A micro-batch may hold any number of pages in any order; its earliest copy of each id counts,
+    unless the id is already in ``out``.  The rows written are the state: only those of the last
+    ``days`` days before the micro-batch's oldest page are compared, so the state to read stays
+    bounded.  An id that comes back later than that is written again.
     """
-    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    indexed = F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("el")))
-
-    def ident(e):
-        return F.try_variant_get(e["el"], "$.id", "string")
-
-    oldest_only = F.filter(
-        indexed,
-        lambda e, i: ~F.exists(
-            F.slice(indexed, i + F.lit(2), F.greatest(F.size(indexed), F.lit(1))),
-            lambda later: ident(later) == ident(e),
-        ),
-    )
-    exploded = pages.withWatermark("fetched_at", allowance).select(
-        "feed", "poll_seq", "fetched_at", F.inline(oldest_only)
-    )
-    with_text = exploded.withColumn("_text", F.to_json("el")).withColumn("id", ident(F.struct("el")))
-    publishable = with_text.filter(
-        F.col("_text").startswith("{") & F.col("id").isNotNull() & (F.col("id") != "")
-    )
-    return publishable.dropDuplicatesWithinWatermark(["id"]).select("id", "feed", "poll_seq", "pos")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = I.timed_first_sightings(feeds.page_elements(batch))
+        found = first.withColumn("date", utc_date(F.col("fetched_at"))).drop("fetched_at")
+        oldest = batch.agg(F.min(utc_date(F.col("fetched_at")))).first()[0]
+        stored = _stored(batch.sparkSession, out, SIGHTINGS)
+        if stored is not None and oldest is not None:
+            recent = stored.filter((F.col("batch") < batch_id) & (F.col("date") >= F.date_sub(F.lit(oldest), days)))
+            found = found.join(recent.select("id"), "id", "left_anti")
+        write_batch_partition(found, out, batch_id, ("date",))
+
+    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
