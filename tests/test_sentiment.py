@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from tidewater.operators import sentiment as SE
+from tidewater.operators import summary as SUM
 
 LEXICON = [("good", 2.0), ("fix", 1.0), ("bad", -2.5), ("crash", -1.5)]
 
@@ -57,6 +58,24 @@ def test_rule_based_rules(spark, lexicon):
     assert all(-1 <= s <= 1 for s in got)
 
 
+def test_rule_based_negation_and_capitals(spark, lexicon):
+    messages = ["good", "nothing good", "least good", "at least good", "never so good", "without doubt good",
+                "very good", "VERY good"]
+    got = score_all(spark, lexicon, messages, scorer=SE.rule_based_score)
+    good, nothing, least, at_least, never_so, without_doubt, very, loud = got
+    assert nothing < 0 and least < 0
+    assert at_least == good and without_doubt == good
+    assert never_so > good and loud > very > good
+
+
+def test_report_has_a_section_for_labels(spark):
+    rows = [("r", "positive"), ("r", "neutral"), (None, "neutral"), ("s", None)]
+    report = SUM.report_tables(spark.createDataFrame(rows, "repo_name string, sentiment string")).collect()
+    assert sorted((r.section, r.key or "", r.value) for r in report) == [
+        ("column", "repo_name", 1), ("column", "sentiment", 2), ("commits_count", "", 0), ("rows", "", 4),
+        ("sentiment", "neutral", 2), ("sentiment", "positive", 1), ("top_repos", "r", 2), ("top_repos", "s", 1)]
+
+
 def test_plan_runs_on_the_jvm(spark, lexicon):
     df = spark.createDataFrame([(1, "good")], "k long, message string")
     plan = SE.score_rows(df, ["k"], lexicon)._jdf.queryExecution().executedPlan().toString()

@@ -92,8 +92,8 @@ def sentiment_distribution(df: DataFrame, lexicon: DataFrame) -> DataFrame:
 def report_tables(df: DataFrame, k: int = 10) -> DataFrame:
     """All report data as (section, key, value) rows.
 
-    Sections: rows, column, top_repos, event_types, commits_count and
-    events_per_minute (minutes as ``yyyy-MM-dd HH:mm`` UTC).  A section whose
+    Sections: rows, column, top_repos, event_types, commits_count, sentiment
+    (rows per label) and events_per_minute (minutes as ``yyyy-MM-dd HH:mm`` UTC).  A section whose
     column is missing gives no rows; commits_count then gives 0.
     """
     parts = [
@@ -134,6 +134,9 @@ def report_tables(df: DataFrame, k: int = 10) -> DataFrame:
                 F.col("count").alias("value"),
             )
         )
+    if "sentiment" in df.columns:
+        labels = df.filter(F.col("sentiment").isNotNull()).groupBy(F.col("sentiment").alias("key"))
+        parts.append(labels.agg(F.count("*").alias("value")).select(F.lit("sentiment").alias("section"), "key", "value"))
     if "event_ts" in df.columns:
         parts.append(
             events_per_minute(df).select(

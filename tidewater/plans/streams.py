@@ -19,6 +19,7 @@ from tidewater.functions.headers import outgoing_trace_headers
 from tidewater.operators import events as E
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
+from tidewater.operators import summary as SUM
 from tidewater.plans import batch as B
 from tidewater.operators import wire as W
 from tidewater.session import run_folder
@@ -148,6 +149,11 @@ def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE).select(*RUN.COMMIT_TABLE.names)
 
 
+def labelled_commit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytics report over the stored commit table, with its commits per sentiment label."""
+    return SUM.report_tables(commit_table_sink(spark, tables_dir))
+
+
 def _run_metrics(
     spark: SparkSession,
     tables_dir: str,
