@@ -85,6 +85,23 @@ def test_repeated_passages(spark, cells):
         assert (found[doc].n_words, found[doc].n_removed, found[doc].text) == (len(w), len(gone), kept)
 
 
+def test_a_common_passage_makes_no_large_group(spark, monkeypatch):
+    whole = repeated_passages.whole_groups
+
+    def watched(batches, column):
+        for table in whole(batches, column):
+            most = np.unique(table[column].to_numpy(), return_counts=True)[1].max()
+            assert most <= 1000, f"{most} rows for one {column}"
+            yield table
+
+    monkeypatch.setattr(repeated_passages, "whole_groups", watched)
+    passage = " ".join(f"shared{k}" for k in range(40))
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.concat_ws("-", "id", k)), " ")
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.concat(own, F.lit(f" {passage} "), F.reverse(own)).alias("text"))
+    found = repeated_passages.remove_repeated_passages(docs.repartition(4)).groupBy("n_words", "n_removed").count().collect()
+    assert [tuple(r) for r in found] == [(100, 40, 2500)]
+
+
 def test_widespread_lines(spark):
     rows = [(i, f"menu\nown line {i}\n\n  menu \nrare", f"site{i % 12}") for i in range(24)]
     rows += [(100 + i, f"loud\nnear {i % 2}", f"site{i % 9}") for i in range(40)] + [(200, None, "a"), (201, "menu", None)]

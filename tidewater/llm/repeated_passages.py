@@ -5,7 +5,10 @@ hash among the 18-word parts of a window.  Equal windows have equal anchors, so
 underestimates how often a window occurs, and there are ten times fewer anchors than windows.  Each
 task fills a sketch of its own; merged, they tell which anchors may occur twice.  A second pass
 sends only windows with such an anchor to an exact grouping, each distinct window once per slice of
-text, so that a passage found in a third of all documents makes no large group.
+text.  Windows are grouped by anchor, many to a row.  Windows that reach over the ends of a common
+passage differ in each document but share anchors inside it, so windows whose anchor has many rows
+are grouped by their own hash.  That way a passage found in a third of all documents makes no large
+group.
 
 The sketch has a fixed size.  On a corpus so large that it fills up, it lets more windows through
 to the exact grouping, about two bytes for each byte of text, and the result stays the same.
@@ -31,6 +34,10 @@ WINDOW = 35
 CELLS = 1 << 27
 DEPTH = 2
 _PARTS = 64
+#: An anchor that may have more rows than this has its windows grouped by their own hashes.
+GROUP_ROWS = 1000
+#: Counters for the rows of anchors. Anchors that share one count together, which only splits more groups.
+COUNTERS = 1 << 22
 
 
 def _anchored(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +68,10 @@ def _cells(anchors: np.ndarray, cells: int) -> Iterator[tuple[np.ndarray, np.nda
         yield (cell >> np.uint64(3)).astype(np.int64), np.uint8(1) << (cell & np.uint64(7)).astype(np.uint8)
 
 
+def _counter(anchors: np.ndarray) -> np.ndarray:
+    return (mixed(anchors + np.uint64(DEPTH)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def _add(once: np.ndarray, twice: np.ndarray, byte: np.ndarray, bit: np.ndarray) -> None:
     cell = np.unique(byte * 8 + np.log2(bit).astype(np.int64), return_counts=True)
     byte, bit = cell[0] >> 3, np.uint8(1) << (cell[0] & 7).astype(np.uint8)
@@ -69,20 +80,22 @@ def _add(once: np.ndarray, twice: np.ndarray, byte: np.ndarray, bit: np.ndarray)
     np.bitwise_or.at(once, byte, bit)
 
 
-def _repeated_anchors(docs: DataFrame, window: int, cells: int) -> np.ndarray:
-    """The merged sketch as bits: cells counted at least twice, one row for each of DEPTH."""
+def _repeated_anchors(docs: DataFrame, window: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The merged sketch as bits: cells counted at least twice, one row for each of DEPTH.
+
+    With it, for each of COUNTERS, whether it counted more than GROUP_ROWS rows.
+    """
     size = DEPTH * cells // 8
 
-    def parts(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def parts(*sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
-        for k, (a, b) in enumerate(zip(np.split(once, _PARTS), np.split(twice, _PARTS), strict=True)):
-            if a.any():
-                yield pa.RecordBatch.from_pydict(
-                    {"sketch_part": [k], "once": [pack.compress(a.tobytes())], "twice": [pack.compress(b.tobytes())]}
-                )
+        for k, split in enumerate(zip(*(np.split(x, _PARTS) for x in sketches), strict=True)):
+            if any(x.any() for x in split):
+                packed = {c: [pack.compress(x.tobytes())] for c, x in zip(("once", "twice", "rows"), split, strict=True)}
+                yield pa.RecordBatch.from_pydict({"sketch_part": [k]} | packed)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
+        once, twice, rows = np.zeros(size, np.uint8), np.zeros(size, np.uint8), np.zeros(COUNTERS, np.uint16)
         for batch in batches:
             for part in text_slices(batch):
                 text, _, _, anchors = _anchored(part["text"], window)
@@ -90,25 +103,31 @@ def _repeated_anchors(docs: DataFrame, window: int, cells: int) -> np.ndarray:
                 new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
                 for row, (byte, bit) in enumerate(_cells(anchors[new], cells)):
                     _add(once, twice, byte + row * cells // 8, bit)
-        yield from parts(once, twice)
+                at, more = np.unique(_counter(anchors[new]), return_counts=True)
+                rows[at] = np.minimum(rows[at] + more, GROUP_ROWS + 1)
+        yield from parts(once, twice, rows)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, sums = zstandard.ZstdDecompressor(), {}
         for batch in batches:
             for row in batch.to_pylist():
                 a, b = (np.frombuffer(unpack.decompress(row[c]), np.uint8) for c in ("once", "twice"))
-                once, twice = sums.get(row["sketch_part"], (np.zeros_like(a), np.zeros_like(b)))
-                sums[row["sketch_part"]] = (once | a, twice | b | (once & a))
+                c = np.frombuffer(unpack.decompress(row["rows"]), np.uint16)
+                once, twice, rows = sums.get(row["sketch_part"], (np.zeros_like(a), np.zeros_like(b), np.zeros_like(c)))
+                sums[row["sketch_part"]] = (once | a, twice | b | (once & a), np.minimum(rows + c, GROUP_ROWS + 1))
         pack = zstandard.ZstdCompressor(level=1)
-        for k, (_, twice) in sums.items():
-            yield pa.RecordBatch.from_pydict({"sketch_part": [k], "twice": [pack.compress(twice.tobytes())]})
+        for k, (_, twice, rows) in sums.items():
+            many = pack.compress((rows > GROUP_ROWS).tobytes())
+            yield pa.RecordBatch.from_pydict({"sketch_part": [k], "twice": [pack.compress(twice.tobytes())], "many": [many]})
 
-    filled = docs.select("text").mapInArrow(sketch, "sketch_part long, once binary, twice binary")
-    merged = filled.repartition(_PARTS, "sketch_part").mapInArrow(merge, "sketch_part long, twice binary").collect()
-    bits = np.zeros((_PARTS, size // _PARTS), np.uint8)
-    for row in merged:  # DEPTH * cells bits in all, whatever the corpus
-        bits[row["sketch_part"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["twice"]), np.uint8)
-    return bits.reshape(DEPTH, -1)
+    filled = docs.select("text").mapInArrow(sketch, "sketch_part long, once binary, twice binary, rows binary")
+    merged = filled.repartition(_PARTS, "sketch_part").mapInArrow(merge, "sketch_part long, twice binary, many binary")
+    bits, crowded = np.zeros((_PARTS, size // _PARTS), np.uint8), np.zeros((_PARTS, COUNTERS // _PARTS), bool)
+    unpack = zstandard.ZstdDecompressor()
+    for row in merged.collect():  # DEPTH * cells bits and COUNTERS bytes in all, whatever the corpus
+        bits[row["sketch_part"]] = np.frombuffer(unpack.decompress(row["twice"]), np.uint8)
+        crowded[row["sketch_part"]] = np.frombuffer(unpack.decompress(row["many"]), bool)
+    return bits.reshape(DEPTH, -1), crowded.reshape(-1)
 
 
 def _runs(*same: np.ndarray) -> np.ndarray:
@@ -121,14 +140,15 @@ def _runs(*same: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(new) + 1, [len(same[0])]))
 
 
-_SENT = ["anchor", "doc_id", "first", "count", "windows"]
+_SENT = ["key", "doc_id", "first", "count", "windows"]
 
 
-def _candidates(part: pa.RecordBatch, bits: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
+def _candidates(part: pa.RecordBatch, bits: np.ndarray, crowded: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
     """What one slice of documents sends on.
 
-    Windows that repeat within the slice are known to be repeated: they go as runs without hashes.
-    Of each distinct window with a possibly repeated anchor, the first goes with its hash.
+    Windows that repeat within the slice are known to be repeated: they go as runs without hashes,
+    keyed by document, as they need no group.  Of each distinct window with a possibly repeated
+    anchor, the first goes with its hash, keyed by the anchor or, if that is crowded, by the hash.
     """
     text, first, hashes, anchors = _anchored(part["text"], window)
     ids = part["doc_id"].to_numpy(zero_copy_only=False)
@@ -137,7 +157,7 @@ def _candidates(part: pa.RecordBatch, bits: np.ndarray, window: int) -> Iterator
     edges = _runs(first[known], text[known])
     begin = known[edges[:-1]]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(hashes[begin].view(np.int64)), pa.array(ids[text[begin]]), pa.array(first[begin]),
+        [pa.array(ids[text[begin]]), pa.array(ids[text[begin]]), pa.array(first[begin]),
          pa.array(np.diff(edges)), pa.array([[]] * len(begin), pa.list_(pa.int64()))],
         _SENT,
     )
@@ -145,10 +165,11 @@ def _candidates(part: pa.RecordBatch, bits: np.ndarray, window: int) -> Iterator
     for row, (byte, bit) in zip(bits, _cells(anchors[earliest], 8 * bits.shape[1]), strict=True):
         maybe &= (row[byte] & bit) > 0
     sent = np.sort(earliest[maybe])
-    edges = _runs(first[sent], text[sent], anchors[sent])
+    keys = np.where(crowded[_counter(anchors[sent])], hashes[sent], anchors[sent])
+    edges = _runs(first[sent], text[sent], keys)
     begin = sent[edges[:-1]]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(anchors[begin].view(np.int64)), pa.array(ids[text[begin]]), pa.array(first[begin]),
+        [pa.array(keys[edges[:-1]].view(np.int64)), pa.array(ids[text[begin]]), pa.array(first[begin]),
          pa.array(np.diff(edges)),
          pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[sent].view(np.int64)))],
         _SENT,
@@ -160,16 +181,16 @@ def _spans(ids: np.ndarray, first: np.ndarray, count: np.ndarray, window: int) -
 
 
 def _grouped(table: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
-    """Spans of words in windows that occur more than once among the rows of an anchor."""
+    """Spans of words in windows that occur more than once among the rows of a key."""
     lists = table["windows"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     ids, first, count = (table[c].to_numpy() for c in ("doc_id", "first", "count"))
     known = sizes == 0
     yield _spans(ids[known], first[known], count[known], window)
     row = np.repeat(np.arange(len(sizes)), sizes)
-    hashes, anchor = lists.flatten().to_numpy(), table["anchor"].to_numpy()[row]
-    order = np.lexsort((hashes, anchor))
-    same = (np.diff(hashes[order]) == 0) & (np.diff(anchor[order]) == 0)
+    hashes, key = lists.flatten().to_numpy(), table["key"].to_numpy()[row]
+    order = np.lexsort((hashes, key))
+    same = (np.diff(hashes[order]) == 0) & (np.diff(key[order]) == 0)
     twice = np.zeros(len(order), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
     place = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -205,17 +226,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, cells: int = CELLS) ->
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                yield from _candidates(part, sketch.value, window)
+                yield from _candidates(part, *sketch.value, window)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
+        for table in whole_groups(batches, "key"):
             yield from _grouped(table, window)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_merged, whole_groups(batches, "doc_id"))
 
-    sent = texts.mapInArrow(send, "anchor long, doc_id long, first long, count long, windows array<long>")
-    spans = sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(group, "doc_id long, begin long, stop long")
+    sent = texts.mapInArrow(send, "key long, doc_id long, first long, count long, windows array<long>")
+    spans = sent.repartition("key").sortWithinPartitions("key").mapInArrow(group, "doc_id long, begin long, stop long")
     return (
         spans.repartition("doc_id").sortWithinPartitions("doc_id", "begin")
         .mapInArrow(merge, "doc_id long, spans array<struct<begin:long,stop:long>>")
