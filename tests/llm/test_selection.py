@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 from texts import document_rows, documents, no_documents, words
 
-from tidewater.llm import contamination, language, quality, urls
+from tidewater.llm import contamination, language, quality, url_examples, urls
 
 
 def _counts(text: str | None) -> tuple[int, ...]:
@@ -54,6 +55,13 @@ def test_url_rules_and_model(spark):
         ("www.example.com", "/en/1"), ("", ""), ("", ""), ("b:", "//c/d"), ("host", "")]
 
 
+def test_url_examples_share_no_site_with_the_stored_pages(spark, data_root):
+    host, _ = urls.url_parts(F.col("url"))
+    hosts = [r.host for r in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").select(host.alias("host")).distinct().collect()]
+    sites = {site.split(".")[-1] for site in (*url_examples.BLOCKED_SITES, *url_examples.KEPT_SITES)}
+    assert not sites & {label for h in hosts for label in h.split(".")[:-2]}
+
+
 def test_language_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_pieces(language.word_counts(docs.where("doc_id % 5 <> 0")), language.vocabulary())

@@ -3,18 +3,22 @@
 from itertools import product
 
 BLOCKED_SITES = (
-    "cheap-pills", "online-casino", "spam-farm", "free-viagra", "payday-loans", "hot-singles", "poker-bonus",
-    "replica-watches", "win-prizes", "seo-links", "adult-cams", "crack-downloads", "discount-pills", "casino-slots",
-    "link-farm", "xxx-videos", "adult-x", "cheap-meds",
+    "online-casino", "casino-slots", "poker-bonus", "live-roulette", "lucky-jackpot",
+    "free-viagra", "cheap-meds", "discount-pills", "miracle-diet", "payday-loans", "fast-credit",
+    "replica-watches", "fake-designer", "win-prizes", "claim-reward", "seo-links", "buy-followers", "buy-backlinks",
+    "adult-cams", "xxx-videos", "hot-singles", "porn-tube", "sexy-chat", "escort-girls",
+    "crack-downloads", "warez-torrents", "serial-keygen",
 )
+# As many as the blocked ones, so that the model does not lean to either side.
 KEPT_SITES = (
-    "library", "weather", "blog.gardening", "docs.python-guide", "news.daily", "m.recipes", "museum", "wiki.history",
-    "forum.cycling", "thanther", "m.thereston", "blog.tionher", "onether", "school-math", "university", "m.ththering",
-    "blog.adults-learn", "www.theresonly",
+    "library", "museum", "university", "school-math", "weather", "blog.gardening", "docs.python-guide", "news.daily",
+    "m.recipes", "wiki.history", "forum.cycling", "blog.adults-learn", "city-theatre", "town-hall", "www.railways",
+    "bus-times", "river-walks", "mountain-huts", "bird-watching", "www.astronomy", "physics-notes", "chemistry",
+    "blog.knitting", "woodwork", "pottery-class", "m.football", "chess-club",
 )
 # Both kinds of site occur with the same endings and paths, so that these do not decide.
 DOMAINS = ("example.com", "example.net", "example.org")
-PATHS = ("/en/204", "/de/17.html", "/fr/8/", "/es/913")
+PATHS = ("/", "/index.html", "/about", "/articles/2021/05")
 
 #: (url, blocked) rows.
 LABELLED_URLS = tuple(
