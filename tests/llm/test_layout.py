@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import os
+import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from texts import document_rows, documents, no_documents, words
 from tokenizers import Tokenizer
 
-from tidewater.llm import mixing, sharding, tokens
+from tidewater.llm import encoding, mixing, sharding, token_counts, tokens
 
 
 def test_targets_stop_at_the_cap_and_pass_on_the_rest():
@@ -64,7 +71,7 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark):
 
 
 def test_token_store_round_trip(spark, tmp_path):
-    tokenizer, path = Tokenizer.from_file(tokens.tokenizer_file()), str(tmp_path / "store")
+    tokenizer, path = Tokenizer.from_file(encoding.tokenizer_file()), str(tmp_path / "store")
     tokens.write_token_store(documents(spark), path, block_ids=64, chunk_ids=500)
     starts = tokens.chunk_starts(spark, path)
     found = tokens.read_token_ids(spark, path).join(starts, ["part", "chunk"]).orderBy("doc_id").collect()
@@ -82,3 +89,31 @@ def test_token_store_round_trip(spark, tmp_path):
 def test_planes_round_trip():
     ids = np.random.default_rng(0).integers(0, 2**32, 1000, dtype=np.uint32)
     assert (tokens.from_planes(tokens.to_planes(ids)) == ids).all()
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("batch", [64, 4_000_000])
+def test_encoder_gives_what_the_library_gives_for_whole_texts(monkeypatch, file, batch):
+    monkeypatch.setattr(encoding, "BATCH_BYTES", batch)
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(3)
+    parts = [*" \n\t\r 　\x1c'abstrelmZ09.,-<|>é日💩́", "  ", "'s", "<|endoftext|>", " the", " \n", "ing"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000)), "word " * 100 + " "]
+    if file.endswith(".model"):
+        library = SentencePieceProcessor(model_file=path)
+        want = [library.encode(t or "") for t in texts]
+    else:
+        want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts[:200]]
+        texts = texts[:200]
+    encoder = encoding.Encoder(path)
+    ids, starts = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(starts)] == want
+    assert encoder.count(pa.array(texts)).tolist() == list(map(len, want))
+
+
+def test_token_counts(spark):
+    tokenizer = Tokenizer.from_file(encoding.tokenizer_file())
+    docs = documents(spark)
+    found = token_counts.count_tokens(docs.unionByName(docs.where("doc_id < 3").withColumn("doc_id", F.lit(None).cast("long"))))
+    want = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t, *_ in document_rows()]
+    assert Counter(map(tuple, found.collect())) == Counter([*want, *((None, *w[1:]) for w in want[:3])])
+    assert token_counts.count_tokens(no_documents(spark)).count() == 0

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     boilerplate_lines,
     contamination,
+    fill_in_middle,
     language,
     mixing,
     near_duplicates,
+    periodic_runs,
     quality,
     repeated_passages,
     sharding,
+    token_counts,
     tokens,
     urls,
 )
@@ -23,6 +26,7 @@ from tidewater.sources.tables import read_table
 MIX_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MIX_REPEATS = 2.0
+CONTEXT_TOKENS = 1024
 URL_RULES = [
     urls.UrlRule("allow", "com", "/"),
     urls.UrlRule("block", "example.com", "/en/"),
@@ -119,3 +123,34 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(docs, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def rearrange_for_filling_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the middle of all documents to their end; digests of what it gives and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("text"), F.col("form"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the tokens of all documents, and tell which do not fit a context of 1,024."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, with digests of all its runs and of its collapsed text."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+    # The greatest of these is the longest run; of equally long ones the first, then that of the least period.
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    longest = F.array_max(order)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("*", longest.alias("longest"), F.array_join(lines, "").alias("listed")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )

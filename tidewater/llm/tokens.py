@@ -10,11 +10,7 @@ again replaces its own output, and any storage that Spark reaches will do.
 
 from __future__ import annotations
 
-import json
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,76 +18,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tidewater.llm.batches import text_slices
+from tidewater.llm.encoding import shared_encoder, tokenizer_file
 from tidewater.llm.running import with_running_total
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 4 * BLOCK_IDS
 END_ID = 2
 _LEVEL = 3
-_CACHED_PIECES = 100_000
-_BATCH_CHARACTERS = 500_000
-#: Byte-level vocabularies start a new piece at each single space before a letter or digit.
-_PIECE = re.compile(r"(?= \w)")
-
-
-def tokenizer_file(path: str | None = None) -> str:
-    """``path``, or else ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
-class Encoder:
-    """Texts to little-endian 32-bit ids, the same as the tokenizer gives for each whole text.
-
-    Words repeat, so a byte-level tokenizer is asked once for each distinct piece of text and the
-    answers are kept in a bounded cache.  Texts with a special token's string, and other kinds of
-    tokenizer, are encoded whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        plan = json.loads(self._tokenizer.to_str())
-        first = plan.get("pre_tokenizer") or {}
-        self._by_piece = (
-            first.get("type") == "ByteLevel"
-            and first.get("use_regex", True)
-            and not first.get("add_prefix_space")
-            and not plan.get("normalizer")
-            and not plan.get("post_processor")
-        )
-        self._special = [t["content"] for t in plan.get("added_tokens") or []]
-        self._known: dict[str, bytes] = {}
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out: list[bytes | None] = [None] * len(texts)
-        whole, pieces = [], {}
-        for i, text in enumerate(texts):
-            if not text:
-                out[i] = b""
-            elif self._by_piece and not any(s in text for s in self._special):
-                pieces[i] = _PIECE.split(text)
-            else:
-                whole.append(i)
-        for i, ids in zip(whole, self._ask([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        if len(self._known) > _CACHED_PIECES:
-            self._known.clear()
-        new = list(set().union(*pieces.values()) - self._known.keys())
-        self._known.update(zip(new, self._ask(new), strict=True))
-        for i, found in pieces.items():
-            out[i] = b"".join(map(self._known.__getitem__, found))
-        return out
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    """One vocabulary and one cache for all tasks that a Python worker runs."""
-    return Encoder(path)
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -110,23 +45,17 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], path: str, end: bytes, least: int = CHUNK_IDS) -> Iterator[tuple[list, list[bytes]]]:
     """(doc ids, their encoded ids) of each chunk: whole documents, at least ``least`` ids but for the last."""
-    encoder, docs, ids, held = _encoder(path), [], [], 0
+    encoder, docs, ids, held = shared_encoder(path), [], [], 0
     for batch in batches:
-        names, texts = batch["doc_id"].to_pylist(), batch["text"]
-        start = 0
-        while start < len(names):
-            part, characters = [], 0
-            while start + len(part) < len(names) and characters < _BATCH_CHARACTERS:
-                part.append(texts[start + len(part)].as_py())
-                characters += len(part[-1] or "")
-            for name, encoded in zip(names[start : start + len(part)], encoder.encode(part), strict=True):
+        for part in text_slices(batch):
+            found, starts = encoder.encode(part["text"])
+            for name, start, stop in zip(part["doc_id"].to_pylist(), starts, starts[1:], strict=False):
                 docs.append(name)
-                ids.append(encoded + end)
+                ids.append(found[start:stop].tobytes() + end)
                 held += len(ids[-1]) // 4
                 if held >= least:
                     yield docs, ids
                     docs, ids, held = [], [], 0
-            start += len(part)
     if docs:
         yield docs, ids
 
