@@ -8,13 +8,15 @@
 
 Both comparisons skip pairs that are already in one class, so a group of thousands of copies costs
 little more than its size, and only links that join classes are written.  Buckets and families
-beyond a fixed size are cut into blocks, and every two blocks meet in a task of their own; no pair
-is left out.
+beyond a fixed size are cut into blocks of random members, which are linked inside each block, twice
+with other blocks.  That joins nearly all of a large group; what is still apart from its largest class
+then meets all blocks (``_all_links``).  No pair is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,63 +83,90 @@ def _sequence_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     ]
 
 
-def _in_blocks(rows: DataFrame, key: str, member: str, load: Column, most: int) -> DataFrame:
-    """Add ``meeting``: rows with an equal one are compared with each other.
+def _block(salt: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("member", F.lit(salt)), blocks).cast("int")
 
-    A key whose ``load`` is above ``most`` is cut into blocks by a hash of ``member``, and its rows
-    are repeated so that every two blocks meet.
-    """
-    blocks = rows.groupBy(key).agg(F.ceil(F.sum(load) / most).cast("int").alias("blocks"), F.count("*").alias("rows"))
-    cut = rows.join(blocks.where("rows > 1").drop("rows"), key)
-    own = F.pmod(F.xxhash64(member, F.lit("block")), F.col("blocks")).cast("int")
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64(F.col(key), F.least(own, j), F.greatest(own, j))
-    )
-    return cut.select(*rows.columns, F.explode(others).alias("meeting")).drop(key)
 
+def _all_links(rows: DataFrame, most: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``a, b``: links that join all members whose ``group`` is equal and whom ``compare`` links.
 
-class _Classes:
-    """Union-find over rows of one table, with flat labels for vectorised comparison."""
-
-    def __init__(self, size: int) -> None:
-        self.label = np.arange(size)
+    ``rows`` has ``group, member, load``.  ``compare`` takes ``meeting, member, class`` and gives links
+    between members that share a meeting and not a class; no meeting has much more load than ``most``.
+    """
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = run_folder(df.sparkSession, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    sizes = rows.groupBy("group").agg(F.ceil(F.sum("load") / most).cast("int").alias("blocks"), F.count("*").alias("rows"))
+    sized = stored(rows.join(sizes.where("rows > 1").drop("rows"), "group"), "near-groups")
+    alone = sized.withColumn("class", F.col("member"))
+    links = stored(compare(alone.withColumn("meeting", F.xxhash64("group", _block("first", F.col("blocks"))))), "near-links")
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    def with_classes(found: DataFrame) -> DataFrame:
+        classes = connected_components(found).withColumnRenamed("node", "member")
+        joined = large.join(classes, "member", "left").withColumn("class", F.coalesce("component", "member"))
+        return stored(joined.drop("component"), "near-classes")
+
+    again = with_classes(links).withColumn("meeting", F.xxhash64("group", _block("second", F.col("blocks"))))
+    links = links.unionAll(stored(compare(again), "near-links"))
+    classed = with_classes(links)
+    loads = classed.groupBy("group", "class").agg(F.sum("load").alias("load")).groupBy("group").agg(
+        F.max_by("class", "load").alias("main"), F.max("load").alias("main_load"), F.sum("load").alias("all_load")
+    )
+    apart = loads.where("main_load < all_load").select(
+        "group", "main", F.ceil(F.col("main_load") / most).cast("int").alias("mains"),
+        F.ceil((F.col("all_load") - F.col("main_load")) / most).cast("int").alias("others"),
+    )
+    own, mains, others = F.col("own"), F.col("mains"), F.col("others")
+    placed = classed.join(apart, "group").withColumn(
+        "own", F.when(F.col("class") == F.col("main"), _block("main", mains)).otherwise(_block("other", others))
+    )
 
-    def join(self, a: int, b: int) -> None:
-        x, y = self.label[a], self.label[b]
-        lo, hi = self.start, self.stop
-        part = self.label[lo:hi]
-        part[part == max(x, y)] = min(x, y)
+    def upto(count: Column, place: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), place)
 
-    def within(self, start: int, stop: int) -> None:
-        self.start, self.stop = start, stop
+    with_main = upto(mains, lambda j: F.xxhash64("group", j, own))
+    with_others = upto(others, lambda j: F.xxhash64("group", F.lit("others"), F.least(own, j), F.greatest(own, j)))
+    meetings = F.when(F.col("class") == F.col("main"), upto(others, lambda j: F.xxhash64("group", own, j))).otherwise(
+        F.when(others > 1, F.concat(with_main, with_others)).otherwise(with_main)
+    )
+    last = stored(compare(placed.withColumn("meeting", F.explode(meetings))), "near-links")
+    return links.unionAll(last)
 
 
-def _links(keys: np.ndarray, signatures: np.ndarray, linked: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+def _links(
+    keys: np.ndarray, classes: np.ndarray, signatures: np.ndarray, linked: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int]]:
     """Pairs of rows with equal keys that ``linked`` confirms and that join two classes.
 
     Candidates are pairs whose signatures agree in a share of ESTIMATE at least.
     """
     edges = np.concatenate(([0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]))
-    classes = _Classes(len(keys))
     least = ESTIMATE * signatures.shape[1]
     sizes = np.diff(edges)
     pairs = edges[:-1][sizes == 2]
+    pairs = pairs[classes[pairs] != classes[pairs + 1]]
     for a in pairs[(signatures[pairs] == signatures[pairs + 1]).sum(axis=1) >= least]:
         if linked(a, a + 1):
             yield a, a + 1
     for start, stop in zip(edges[:-1][sizes > 2], edges[1:][sizes > 2], strict=True):
-        classes.within(start, stop)
-        label = classes.label
+        label = classes[start:stop].copy()
         for gap in range(1, stop - start):
-            a = np.arange(start, stop - gap)
-            a = a[label[a] != label[a + gap]]
+            a = np.flatnonzero(label[:-gap] != label[gap:])
             if not len(a):
+                if (label == label[0]).all():
+                    break
                 continue
-            a = a[(signatures[a] == signatures[a + gap]).sum(axis=1) >= least]
-            for i in a:
-                if label[i] != label[i + gap] and linked(i, i + gap):
-                    classes.join(i, i + gap)
-                    yield i, i + gap
+            i = a + start
+            for at in a[(signatures[i] == signatures[i + gap]).sum(axis=1) >= least]:
+                one, other = label[at], label[at + gap]
+                if one != other and linked(start + at, start + at + gap):
+                    label[label == max(one, other)] = min(one, other)
+                    yield start + at, start + at + gap
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -153,46 +182,54 @@ def _edges(table: pa.Table, found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _families(texts: DataFrame) -> DataFrame:
     """``node, component``: texts linked by signature estimates over shared buckets."""
-    buckets = texts.select("member", F.explode("bands").alias("bucket"))
-    met = _in_blocks(buckets, "bucket", "member", F.lit(1), BUCKET_ROWS)
-    rows = met.join(texts.select("member", "signature"), "member").repartition("meeting")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "meeting"):
-            keys = table["meeting"].to_numpy()
-            yield _edges(table, list(_links(keys, _matrix(table["signature"]), lambda a, b: True)))
+            keys, classes = table["meeting"].to_numpy(), table["class"].to_numpy()
+            yield _edges(table, list(_links(keys, classes, _matrix(table["signature"]), lambda a, b: True)))
+
+    def compare(met: DataFrame) -> DataFrame:
+        rows = met.select("meeting", "member", "class").join(texts.select("member", "signature"), "member")
+        return rows.repartition("meeting").sortWithinPartitions("meeting", "member").mapInArrow(run, "a long, b long")
+
+    buckets = texts.select("member", F.explode("bands").alias("group"), F.lit(1).alias("load"))
+    return connected_components(_all_links(buckets, BUCKET_ROWS, compare))
+
 
-    return connected_components(rows.sortWithinPartitions("meeting", "member").mapInArrow(run, "a long, b long"))
+def _shingle_sets(texts: pa.RecordBatch) -> list[np.ndarray]:
+    """The shingles of each text; only they are kept, and few texts are hashed at a time."""
+    sets = []
+    for part in text_slices(texts):
+        windows, edges = window_hashes(*word_hashes(part["text"]), SHINGLE_WORDS)
+        sets += [as_set(windows[a:b]) for a, b in pairwise(edges)]
+    return sets
 
 
 def _verified(docs: DataFrame, texts: DataFrame, families: DataFrame) -> DataFrame:
     """``a, b``: texts of one family whose shingle overlap reaches SIMILARITY."""
-    rows = families.select(F.col("node").alias("member"), F.col("component").alias("family"))
-    sized = rows.join(texts.select("member", "n_words", "signature"), "member")
-    met = _in_blocks(sized, "family", "member", F.col("n_words"), FAMILY_WORDS)
-    path = run_folder(docs.sparkSession, "near-families")
-    met.write.parquet(path)
-    met = docs.sparkSession.read.parquet(path)
     bodies = docs.select(F.col("doc_id").alias("member"), "text")
-    rows = bodies.join(small_side(met, 16 * met.count()), "member").repartition("meeting")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "meeting"):
-            words, starts = word_hashes(table["text"].combine_chunks())
-            windows, edges = window_hashes(words, starts, SHINGLE_WORDS)
-            sets: dict[int, np.ndarray] = {}
-
-            def shingles(i: int) -> np.ndarray:
-                if i not in sets:
-                    sets[i] = as_set(windows[edges[i] : edges[i + 1]])
-                return sets[i]
+            sets = [s for batch in table.to_batches() for s in _shingle_sets(batch)]
 
             def linked(a: int, b: int) -> bool:
-                return similarity(shingles(a), shingles(b)) >= SIMILARITY
+                return similarity(sets[a], sets[b]) >= SIMILARITY
+
+            keys, classes = table["meeting"].to_numpy(), table["class"].to_numpy()
+            yield _edges(table, list(_links(keys, classes, _matrix(table["signature"]), linked)))
 
-            yield _edges(table, list(_links(table["meeting"].to_numpy(), _matrix(table["signature"]), linked)))
+    def compare(met: DataFrame) -> DataFrame:
+        path = run_folder(docs.sparkSession, "near-meetings")
+        met.select("meeting", "member", "class").join(texts.select("member", "signature"), "member").write.parquet(path)
+        met = docs.sparkSession.read.parquet(path)
+        rows = bodies.join(small_side(met, 16 * met.count()), "member").repartition("meeting")
+        return rows.sortWithinPartitions("meeting", "member").mapInArrow(run, "a long, b long")
 
-    return rows.sortWithinPartitions("meeting", "member").mapInArrow(run, "a long, b long")
+    rows = families.select(F.col("node").alias("member"), F.col("component").alias("group"))
+    return _all_links(
+        rows.join(texts.select("member", F.col("n_words").alias("load")), "member"), FAMILY_WORDS, compare
+    )
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
