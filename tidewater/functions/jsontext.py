@@ -22,12 +22,14 @@ def parse_json_value(text: Column) -> Column:
     """VARIANT of a JSON text; null when the text is null, empty or not exactly one JSON value.
 
     The parser stops after the first value, so the text is parsed as the first of two array
-    elements: anything after it in the text leaves the second one out of place.
+    elements: anything after it in the text leaves the second one out of place.  The second is a hash
+    of the text, which the text itself cannot hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), mark.cast("string"), F.lit("]")))
     alone = F.transform(
         F.array(F.try_variant_get(pair, "$", "array<variant>")),
-        lambda v: F.when((F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "int") == 0), F.get(v, F.lit(0))),
+        lambda v: F.when((F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "bigint") == mark), F.get(v, F.lit(0))),
     )
     return alone[0]
 

@@ -104,13 +104,16 @@ def sentiment_1h(labelled_commits: DataFrame) -> DataFrame:
     )
 
 
+EVENTS, COMMITS, LABELLED_COMMITS = "events", "commits", "labelled commits"
+
+
 @dataclass(frozen=True)
 class Metric:
-    """A metric's name, its builder, whether it reads commit rows, and its columns."""
+    """A metric's name, its builder, the rows that it reads, and its columns."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
-    on_commits: bool
+    source: str
     key: str
     count: str
 
@@ -129,12 +132,12 @@ class Metric:
 
 
 METRICS = [
-    Metric("events_by_repo_1h", events_by_repo_1h, False, "repo_name", "events_count"),
-    Metric("types_1h", types_1h, False, "type", "count"),
-    Metric("types_24h", types_24h, False, "type", "count"),
-    Metric("commits_1h", commits_1h, True, "repo_name", "commits"),
-    Metric("tz_24h", tz_24h, False, "timezone", "count"),
-    Metric("sentiment_1h", sentiment_1h, True, "sentiment", "count"),
+    Metric("events_by_repo_1h", events_by_repo_1h, EVENTS, "repo_name", "events_count"),
+    Metric("types_1h", types_1h, EVENTS, "type", "count"),
+    Metric("types_24h", types_24h, EVENTS, "type", "count"),
+    Metric("commits_1h", commits_1h, COMMITS, "repo_name", "commits"),
+    Metric("tz_24h", tz_24h, EVENTS, "timezone", "count"),
+    Metric("sentiment_1h", sentiment_1h, LABELLED_COMMITS, "sentiment", "count"),
 ]
 
 
@@ -166,8 +169,8 @@ def all_metrics(events: DataFrame, commits: DataFrame, labelled_commits: DataFra
 
     Only the sentiment metric reads ``labelled_commits``, so no other one pays for the scoring.
     """
-    sources = {m.name: commits if m.on_commits else events for m in METRICS} | {"sentiment_1h": labelled_commits}
-    parts = [as_metric_rows(m, m.build(sources[m.name])) for m in METRICS]
+    sources = {EVENTS: events, COMMITS: commits, LABELLED_COMMITS: labelled_commits}
+    parts = [as_metric_rows(m, m.build(sources[m.source])) for m in METRICS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timefmt import utc_date
+from tidewater.operators import collaboration as C
 from tidewater.operators import events as E
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
@@ -177,6 +178,10 @@ def dependency_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.dependency_health(topic_table(spark, tables_dir))
 
 
+def collaboration_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.collaboration_rank(archive(spark, tables_dir))
+
+
 def credential_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaked credentials in the stored documents, read as commit messages."""
     return U.credential_leaks(read_table(spark, tables_dir, "documents"), "doc_id", "text")

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater import DEFAULT_TOPIC_PREFIX, schemas
 from tidewater.functions.headers import outgoing_trace_headers
 from tidewater.operators import events as E
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
+from tidewater.operators import recovery as R
 from tidewater.operators import summary as SUM
 from tidewater.plans import batch as B
 from tidewater.operators import wire as W
@@ -26,10 +28,12 @@ from tidewater.session import run_folder
 from tidewater.sinks import files as S
 from tidewater.sources import feeds
 from tidewater.sources.tables import is_folder, read_table, table_path
-from tidewater.sources.topics import file_topic_stream
+from tidewater.sources.topics import file_record_stream, topic_records
 from tidewater.streaming import jobs, replay
 from tidewater.streaming import runners as RUN
 
+DEAD_LETTER_TOPIC = f"{DEFAULT_TOPIC_PREFIX}_dlq"
+
 # Columns that tell where a feed element or a topic record came from.
 ELEMENT = "feed string, poll_seq long, pos int"
 RECORD = "topic string, partition int, offset long"
@@ -42,15 +46,20 @@ RECORD_POSITION = T.StructType(
 )
 
 
-def _topic_stream(spark: SparkSession, tables_dir: str, table: str = "event_messages") -> DataFrame:
-    """A stored broker log, read as a stream of its event topics.
+def _record_stream(spark: SparkSession, tables_dir: str, table: str = "event_messages") -> DataFrame:
+    """A stored broker log, read as a stream.
 
     A table is a folder of Parquet files, or one file, which a file stream finds in its folder.
     """
     path = table_path(tables_dir, table)
     if is_folder(spark, path):
-        return file_topic_stream(spark, path, max_files_per_trigger=RUN.FILES_PER_BATCH)
-    return file_topic_stream(spark, tables_dir, file_glob=f"{table}.parquet")
+        return file_record_stream(spark, path, max_files_per_trigger=RUN.FILES_PER_BATCH)
+    return file_record_stream(spark, tables_dir, file_glob=f"{table}.parquet")
+
+
+def _topic_stream(spark: SparkSession, tables_dir: str, table: str = "event_messages") -> DataFrame:
+    """The event topics of a stored broker log as a stream."""
+    return topic_records(_record_stream(spark, tables_dir, table))
 
 
 def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,12 +80,10 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed is stored, so a restart publishes nothing twice.
     """
     work = run_folder(spark, "feed_ingest")
-    with RUN.state_partitions(spark):
-        query = jobs.start_feed_ingest(
-            _page_stream(spark, tables_dir), f"{work}/records", f"{work}/dead_letters", f"{work}/cursors",
-            f"{work}/ckpt", trigger=RUN.ONCE,
-        )
-    query.awaitTermination()
+    jobs.start_feed_ingest(
+        _page_stream(spark, tables_dir), f"{work}/records", f"{work}/dead_letters", f"{work}/cursors",
+        f"{work}/ckpt", trigger=RUN.ONCE,
+    ).awaitTermination()
     routed = spark.read.schema(f"{ELEMENT}, topic string, key binary, value string").parquet(f"{work}/records")
     dead = spark.read.schema(f"{ELEMENT}, topic string, original string, reason string").parquet(f"{work}/dead_letters")
     return routed.select(*I.ELEMENT_KEY, "topic", "key", "value", F.lit(None).cast("string").alias("reason")).unionByName(
@@ -85,6 +92,55 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def exactly_once_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the JSON and the framed topics into one event table; each event as it was first delivered."""
+    work, catalog = run_folder(spark, "exactly_once"), read_table(spark, tables_dir, "schema_catalog")
+
+    def from_json(batch: DataFrame) -> DataFrame:
+        return E.event_rows(batch).withColumn("framed", F.lit(False))
+
+    def from_frames(batch: DataFrame) -> DataFrame:
+        events = W.framed_events(W.decode_framed(batch, catalog))
+        return events.withColumns({"commits": F.lit(None).cast(T.ArrayType(schemas.COMMIT)), "framed": F.lit(True)})
+
+    for table, to_rows in (("event_messages", from_json), ("framed_messages", from_frames)):
+        jobs.start_event_merge(
+            _topic_stream(spark, tables_dir, table), f"{work}/events", f"{work}/ckpt/{table}", to_rows, RUN.ONCE
+        ).awaitTermination()
+    return S.read_table(spark, f"{work}/events", jobs.MERGED_EVENTS).drop("framed")
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the events of the stored dead-letter topic once each; what became of every record."""
+    work = run_folder(spark, "dead_letter_replay")
+    dead = _record_stream(spark, tables_dir).where(F.col("topic") == DEAD_LETTER_TOPIC)
+    jobs.start_dead_letter_replay(
+        dead, f"{work}/records", f"{work}/rejected", f"{work}/ledger", f"{work}/ckpt", trigger=RUN.ONCE
+    ).awaitTermination()
+    ledger = S.stored_rows(spark, f"{work}/ledger", R.LEDGER)
+    outcomes = spark.createDataFrame([], R.LEDGER) if ledger is None else ledger
+    return outcomes.select("partition", "offset", "outcome", "topic", "key", "value")
+
+
+def dead_letters_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run feed ingest and framed consume; the dead letters that they published, unwrapped."""
+    work = run_folder(spark, "dead_letters_to_topic")
+    feed_dead, framed_dead = f"{work}/feed/topics", f"{work}/framed/topics"
+    RUN.await_all([
+        jobs.start_feed_ingest(
+            _page_stream(spark, tables_dir), f"{work}/feed/records", f"{work}/feed/dead", f"{work}/feed/cursors",
+            f"{work}/feed/ckpt", trigger=RUN.ONCE, dead_letter_records_out=feed_dead,
+        ),
+        jobs.start_framed_consume(
+            _topic_stream(spark, tables_dir, "framed_messages"), read_table(spark, tables_dir, "schema_catalog"),
+            f"{work}/framed/events", f"{work}/framed/dead", f"{work}/framed/ckpt", RUN.ONCE,
+            dead_letter_records_out=framed_dead,
+        ),
+    ])
+    published = S.read_topic_folders(spark, feed_dead).unionAll(S.read_topic_folders(spark, framed_dead))
+    return R.unwrapped(published)
+
+
 def first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored pages and write each feed event once, where it was first seen."""
     work = run_folder(spark, "first_sightings")
@@ -126,9 +182,7 @@ def consume_framed_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _build_event_table(spark: SparkSession, tables_dir: str, work: str) -> str:
     table = f"{work}/events"
-    with RUN.state_partitions(spark):
-        q = RUN.start_event_table(_topic_stream(spark, tables_dir), table, f"{work}/ckpt/events", RUN.ONCE)
-    q.awaitTermination()
+    RUN.start_event_table(_topic_stream(spark, tables_dir), table, f"{work}/ckpt/events", RUN.ONCE).awaitTermination()
     return table
 
 
@@ -143,9 +197,9 @@ def commit_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "commit_table")
     events = RUN.read_table_stream(spark, _build_event_table(spark, tables_dir, work), RUN.EVENT_TABLE)
     lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
-    with RUN.state_partitions(spark):
-        q = RUN.start_commit_table(events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE)
-    q.awaitTermination()
+    RUN.start_commit_table(
+        events, lexicon, f"{work}/commits", f"{work}/ckpt/commits", trigger=RUN.ONCE
+    ).awaitTermination()
     return S.read_table(spark, f"{work}/commits", RUN.COMMIT_TABLE).select(*RUN.COMMIT_TABLE.names)
 
 
@@ -164,15 +218,15 @@ def _run_metrics(
 ) -> dict[str, str]:
     """Run metric queries over the event (and commit) table; flush at end of input.
 
-    After the event table, every query that reads it (commit table, event
-    metrics, span table) runs at the same time; the commit metrics follow
+    After the event table, every query that reads it (commit table, span table
+    and all metrics but one) runs at the same time; the sentiment metric follows
     once the commit table is complete.  Later runs resume from the checkpoints.
     """
     event_table = _build_event_table(spark, tables_dir, work)
     commit_table = f"{work}/commits"
     outputs = {m.name: f"{work}/metrics/{m.name}" for m in metrics}
-    on_events = [m for m in metrics if not m.on_commits]
-    on_commits = [m for m in metrics if m.on_commits]
+    on_events = [m for m in metrics if m.source != M.LABELLED_COMMITS]
+    on_commits = [m for m in metrics if m.source == M.LABELLED_COMMITS]
     allowance = RUN.allowance_for_all(S.read_table(spark, event_table, RUN.EVENT_TABLE))
 
     def start(m: M.Metric, table: str, schema: T.StructType):
@@ -180,20 +234,18 @@ def _run_metrics(
         return RUN.start_metric(src, m, outputs[m.name], f"{work}/ckpt/{m.name}", allowance, RUN.ONCE)
 
     for _ in range(runs):
-        with RUN.state_partitions(spark):
-            first = [start(m, event_table, RUN.EVENT_TABLE) for m in on_events]
-            if on_commits:
-                lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
-                events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-                first.append(RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits",
-                                                    trigger=RUN.ONCE))
-            if with_spans:
-                events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
-                first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
+        first = [start(m, event_table, RUN.EVENT_TABLE) for m in on_events]
+        if on_commits:
+            lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
+            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+            first.append(
+                RUN.start_commit_table(events, lexicon, commit_table, f"{work}/ckpt/commits", trigger=RUN.ONCE)
+            )
+        if with_spans:
+            events = RUN.read_table_stream(spark, event_table, RUN.EVENT_TABLE)
+            first.append(RUN.start_span_table(events, f"{work}/spans", f"{work}/ckpt/spans", RUN.ONCE))
         RUN.await_all(first)
-        with RUN.state_partitions(spark):
-            second = [start(m, commit_table, RUN.STORED_COMMITS) for m in on_commits]
-        RUN.await_all(second)
+        RUN.await_all([start(m, commit_table, RUN.STORED_COMMITS) for m in on_commits])
     for m in metrics:
         RUN.flush_open_windows(spark, m, f"{work}/ckpt/{m.name}", outputs[m.name])
     return outputs
@@ -274,16 +326,13 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str, first_batches: int =
     allowance = RUN.allowance_for_all(B.events_table(spark, tables_dir))
 
     def run(trigger: dict, stop_after: int | None) -> None:
-        with RUN.state_partitions(spark):
-            events_q = RUN.start_event_table(replay.replay_stream(spark, landing), table, table_ckpt, trigger)
+        events_q = RUN.start_event_table(replay.replay_stream(spark, landing), table, table_ckpt, trigger)
         if stop_after is None:
             events_q.awaitTermination()
         else:
             _stop_after_batches(events_q, stop_after)
         src = RUN.read_table_stream(spark, table, RUN.EVENT_TABLE)
-        with RUN.state_partitions(spark):
-            metric_q = RUN.start_metric(src, metric, out, ckpt, allowance, RUN.ONCE)
-        metric_q.awaitTermination()
+        RUN.start_metric(src, metric, out, ckpt, allowance, RUN.ONCE).awaitTermination()
 
     run({"processingTime": "2 seconds"}, first_batches)
     run(RUN.ONCE, None)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,7 @@ def write_records(
 ) -> None:
     """Land topic records (Kafka record schema) as Parquet files, oldest first.
 
-    Records are range-partitioned and sorted by broker time, and each file
-    holds at most ``records_per_file`` records, so a file stream over the
+    Every task sorts its records by broker time, and each file holds at most ``records_per_file`` records, so a file stream over the
     folder with ``maxFilesPerTrigger`` takes a bounded number per micro-batch.
     """
     writer = (
@@ -106,6 +108,34 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int, partition_b
     )
 
 
+def write_batch_once(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write rows of one micro-batch to ``batch=<id>``, which appears whole or not at all.
+
+    For tables that other streams read: a micro-batch that is run again after its rows have appeared
+    writes nothing, so no reader meets them twice.  An attempt that failed leaves its files in a
+    folder that readers skip.
+    """
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done, staged = path(f"{folder}/batch={batch_id}"), path(f"{folder}/_attempts/{uuid.uuid4().hex}")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(done):
+        return
+    df.write.partitionBy(*partition_by).parquet(staged.toString())
+    if not files.rename(staged, done):
+        raise OSError(f"could not rename {staged.toString()} to {done.toString()}")
+
+
+def stored_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
+    """The table in ``folder``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its known schema, so an empty output reads as empty."""
     return spark.read.schema(schema).parquet(path)
@@ -146,11 +176,24 @@ def write_dead_letters_batch(dead: DataFrame, folder: str, batch_id: int, keep:
     )
 
 
-def dead_letters_to_topic(dead: DataFrame, topic: str) -> DataFrame:
-    """Dead letters as topic records: a JSON envelope value, no key."""
-    env = dead_letter_envelopes(dead)
-    return env.select(
+#: What a dead-letter record's value holds besides the original.
+ENVELOPE = "reason string, ts long"
+
+
+def dead_letter_records(dead: DataFrame, topic: str, is_json: bool) -> DataFrame:
+    """Dead letters as records of ``topic``: no key, and an envelope of original, reason and ts as value.
+
+    An original that ``is_json`` stands in the envelope as that JSON value, any other as a string.
+    """
+    text = F.coalesce("original", F.lit("null"))
+    if not is_json:
+        # A JSON string is what stands between the brackets of an array of it.
+        quoted = F.to_json(F.array("original"))
+        text = F.when(F.col("original").isNull(), "null").otherwise(F.substr(quoted, F.lit(2), F.length(quoted) - 2))
+    rest = F.to_json(F.struct("reason", F.unix_seconds(F.current_timestamp()).alias("ts")))
+    return dead.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
-        F.to_json(F.struct("original", "reason", "ts")).alias("value"),
+        F.encode(F.concat(F.lit('{"original":'), text, F.lit(","), F.substr(rest, F.lit(2))), "UTF-8").alias("value"),
+        F.array().cast("array<struct<key:string,value:binary>>").alias("headers"),
     )

@@ -59,6 +59,14 @@ def file_topic_stream(
     prefix: str = DEFAULT_TOPIC_PREFIX,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+) -> DataFrame:
+    """Stream the records of all ``<prefix>.*`` topics (see :func:`file_record_stream`)."""
+    records = file_record_stream(spark, folder, max_files_per_trigger, file_glob)
+    return records.filter(matches_prefix(F.col("topic"), prefix))
+
+
+def file_record_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
     """Stream topic records landed as Parquet files with the Kafka record schema.
 
@@ -71,7 +79,7 @@ def file_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder).filter(matches_prefix(F.col("topic"), prefix))
+    return reader.parquet(folder)
 
 
 def topic_records(df: DataFrame, prefix: str = DEFAULT_TOPIC_PREFIX) -> DataFrame:

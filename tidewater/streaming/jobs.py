@@ -8,29 +8,51 @@ partition overwrite, so a retried micro-batch replaces exactly its own output
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidewater import DEFAULT_TOPIC_PREFIX
 from tidewater.operators import ingest as I
+from tidewater.operators import recovery as R
 from tidewater.operators import wire as W
 from tidewater.operators.events import RECORD_KEY
 from tidewater.functions.headers import outgoing_trace_headers
 from tidewater.functions.timefmt import utc_date
-from tidewater.sinks.files import topic_sink_kafka, write_batch_partition, write_dead_letters_batch
+from tidewater.sinks.files import (
+    dead_letter_records,
+    start_table_stream,
+    stored_rows,
+    topic_sink_kafka,
+    write_batch_once,
+    write_batch_partition,
+    write_dead_letters_batch,
+)
+from tidewater.sinks.merge import merge_first
 from tidewater.sources import feeds
+from tidewater.streaming.runners import EVENT_TABLE, settings
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Stored events of which each id stands once; ``framed`` tells the format it was delivered in.
+MERGED_EVENTS = T.StructType(
+    [f for f in EVENT_TABLE.fields if f.name != "headers"] + [T.StructField("framed", T.BooleanType())]
+)
+#: What orders the deliveries of an event; of two equal ones the JSON record is first.
+FIRST_DELIVERY = ("ingest_ts", "topic", "partition", "offset", "framed")
 
 CURSORS = T.StructType(
     [
         T.StructField("feed", T.StringType()),
         T.StructField("cursor", T.StringType()),
+        T.StructField("last_poll", T.LongType()),
     ]
 )
-#: First sightings as stored: the day of the page, and the micro-batch that wrote the row.
+#: First sightings as stored, by the day of the page.
 SIGHTINGS = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -38,24 +60,46 @@ SIGHTINGS = T.StructType(
         T.StructField("poll_seq", T.LongType()),
         T.StructField("pos", T.IntegerType()),
         T.StructField("date", T.DateType()),
-        T.StructField("batch", T.LongType()),
     ]
 )
 
 
-def _stored(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
-    """What earlier micro-batches wrote to ``folder``, or None if they wrote nothing."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+#: Reason of dead letters from a page that came after a later page of its feed.
+LATE_PAGE = "late_page"
+#: Polls of a feed whose keys share a folder.
+POLLS_PER_BLOCK = 1000
+PAGES = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("poll_seq", T.LongType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 
 
 def cursors_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Each feed's cursor before ``batch_id``; every micro-batch stores those of all feeds."""
-    return _stored(spark, f"{folder}/batch={batch_id - 1}", CURSORS)
+    """Each feed's cursor and last poll before ``batch_id``; every micro-batch stores those of all feeds."""
+    return stored_rows(spark, f"{folder}/feeds/batch={batch_id - 1}", CURSORS)
+
+
+def _new_pages(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The pages of a micro-batch that no earlier one held, and their keys stored for later ones.
+
+    Only the keys of polls near those of the batch are read, however many there are.
+    """
+    block = F.floor(F.col("poll_seq") / POLLS_PER_BLOCK)
+    keys = batch.select("feed", "poll_seq", block.alias("block")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = stored_rows(batch.sparkSession, folder, PAGES)
+        write_batch_partition(keys, folder, batch_id, ("block",))
+        if known is None:
+            return batch
+        blocks = [r[0] for r in keys.select("block").distinct().collect()]
+        earlier = known.where(F.col("block").isin(blocks) & (F.col("batch") < batch_id))
+        return batch.join(earlier.select("feed", "poll_seq"), ["feed", "poll_seq"], "left_anti")
+    finally:
+        keys.unpersist()
 
 
 def start_feed_ingest(
@@ -66,44 +110,60 @@ def start_feed_ingest(
     checkpoint: str,
     prefix: str = DEFAULT_TOPIC_PREFIX,
     order: str = I.NUMERIC,
-    allowance: str = "1 day",
     trigger: dict | None = None,
     kafka_servers: str | None = None,
+    dead_letter_records_out: str | None = None,
 ) -> StreamingQuery:
     """Publish new events of a stream of landed pages, one folder per topic.
 
-    A response landed twice within ``allowance`` of fetch time is processed
-    once.  The per-feed cursor is stored per micro-batch in ``cursors_out``;
-    each micro-batch starts from the cursors of the batches before it, so a
-    restart after a stop resumes the cursor and re-emits nothing.  With
-    ``kafka_servers`` the records are also published to the broker, each to
-    the topic in its row, with trace-context headers (at least once: a retried
-    micro-batch publishes again).
+    A response landed twice is processed once, however far apart its copies come.  The per-feed cursor
+    is stored per micro-batch in ``cursors_out``; each micro-batch starts from the cursors of the
+    batches before it, so a restart after a stop resumes the cursor and re-emits nothing.
+
+    A page that comes in a later micro-batch than a later poll of its feed cannot be told apart by the
+    cursor any more: some of its events may have been published from other pages.  All its elements
+    with an id become dead letters with the reason ``late_page``; :func:`start_dead_letter_replay`
+    publishes such events once each.
+
+    Dead letters are also published as envelopes to the topic ``<prefix>_dlq`` if
+    ``dead_letter_records_out`` names a folder for its records.  With ``kafka_servers`` all records are
+    also published to the broker, each to the topic in its row, with trace-context headers (at least
+    once: a retried micro-batch publishes again).
     """
-    deduped = pages.withWatermark("fetched_at", allowance).dropDuplicatesWithinWatermark(
-        ["feed", "poll_seq"]
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        elements = feeds.page_elements(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = _new_pages(batch, f"{cursors_out}/pages", batch_id)
+        elements = feeds.page_elements(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            seeds = cursors_before(spark, cursors_out, batch_id)
-            routed = I.feed_to_topics(elements, prefix, order=order, seeds=seeds)
+            seeds, late = cursors_before(spark, cursors_out, batch_id), None
+            on_time = elements
+            if seeds is not None:
+                last = seeds.select("feed", "last_poll")
+                placed = elements.join(last, "feed", "left")
+                behind = F.coalesce(F.col("poll_seq") < F.col("last_poll"), F.lit(False))
+                on_time, late = placed.where(~behind).drop("last_poll"), placed.where(behind).drop("last_poll")
+            routed = I.feed_to_topics(on_time, prefix, order=order, seeds=seeds)
+            if late is not None:
+                routed = routed.unionByName(I.as_dead_letters(late, LATE_PAGE, prefix))
             good = routed.filter(F.col("reason").isNull())
             write_batch_partition(good.drop("reason"), records_out, batch_id, ("topic",))
+            dead = routed.filter(F.col("reason").isNotNull()).withColumnRenamed("value", "original")
+            write_dead_letters_batch(dead, dead_letters_out, batch_id, keep=("topic", *I.ELEMENT_KEY))
+            envelopes = dead_letter_records(dead, f"{prefix}_dlq", is_json=True)
+            if dead_letter_records_out:
+                write_batch_partition(envelopes, dead_letter_records_out, batch_id, ("topic",))
             if kafka_servers:
                 traced = good.withColumn(
                     "headers", outgoing_trace_headers(F.col("feed"), F.col("poll_seq"), F.col("pos"))
                 )
                 topic_sink_kafka(traced, kafka_servers)
-            dead = routed.filter(F.col("reason").isNotNull()).withColumnRenamed("value", "original")
-            write_dead_letters_batch(dead, dead_letters_out, batch_id, keep=("topic", *I.ELEMENT_KEY))
-            write_batch_partition(I.next_cursors(elements, seeds), cursors_out, batch_id)
+                topic_sink_kafka(envelopes, kafka_servers)
+            write_batch_partition(I.next_cursors(on_time, seeds), f"{cursors_out}/feeds", batch_id)
         finally:
             elements.unpersist()
 
-    writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
@@ -114,18 +174,25 @@ def start_framed_consume(
     dead_letters_out: str,
     checkpoint: str,
     trigger: dict | None = None,
+    dead_letter_records_out: str | None = None,
+    dead_letter_topic: str = f"{DEFAULT_TOPIC_PREFIX}_dlq",
 ) -> StreamingQuery:
     """Decode framed-Avro records into the date-partitioned event table.
 
     Undecodable records become dead letters (upper-case hex original and
-    reason); one bad record never stops the rest.
+    reason); one bad record never stops the rest.  They are also published as
+    envelopes if ``dead_letter_records_out`` names a folder for such records.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = W.decode_framed(batch, catalog).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch_partition(W.framed_events(decoded), events_out, batch_id, ("date",))
-            write_dead_letters_batch(W.framed_dead_letters(decoded), dead_letters_out, batch_id)
+            dead = W.framed_dead_letters(decoded)
+            write_dead_letters_batch(dead, dead_letters_out, batch_id)
+            if dead_letter_records_out:
+                envelopes = dead_letter_records(dead, dead_letter_topic, is_json=False)
+                write_batch_partition(envelopes, dead_letter_records_out, batch_id, ("topic",))
         finally:
             decoded.unpersist()
 
@@ -167,26 +234,100 @@ def start_framed_publish(
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+class _FirstSighting(StatefulProcessor):
+    """Passes on the first of an id's rows in the micro-batch that first holds any, then remembers the id."""
+
+    def __init__(self, days: int) -> None:
+        self._days = days
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._seen = handle, handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if self._seen.exists():
+            return
+        first = min(rows, key=lambda r: (r.fetched_at, r.poll_seq, -r.pos, r.feed))
+        self._seen.update((True,))
+        self._handle.registerTimer(int(first.arrived.timestamp() * 1000) + self._days * 86_400_000)
+        yield Row(id=first.id, feed=first.feed, poll_seq=first.poll_seq, pos=first.pos, date=first.date)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self._seen.clear()
+        yield from ()
+
+
 def start_first_sightings(
-    pages: DataFrame, out: str, checkpoint: str, days: int = 7, trigger: dict | None = None
+    pages: DataFrame, out: str, checkpoint: str, days: int = 7, trigger: dict | None = None, partitions: int = 16
 ) -> StreamingQuery:
     """Write the first sighting of each publishable id once, however many pages carry it.
 
     A micro-batch may hold any number of pages in any order; its earliest copy of each id counts,
-    unless the id is already in ``out``.  The rows written are the state: only those of the last
-    ``days`` days before the micro-batch's oldest page are compared, so the state to read stays
-    bounded.  An id that comes back later than that is written again.
+    unless an earlier micro-batch held the id.  The ids seen are keyed state in RocksDB, so a
+    micro-batch costs as much as its own rows, not as all ids so far.  An id is forgotten ``days``
+    days after it arrived, by the clock; no page is ever too late.
+    """
+    arrived = feeds.landed_elements(pages).where(F.col("_kind") == feeds.PUBLISHABLE).select(
+        "id", "feed", "poll_seq", "pos", "fetched_at", utc_date(F.col("fetched_at")).alias("date"),
+        F.current_timestamp().alias("arrived"),
+    )
+    first = arrived.withWatermark("arrived", "0 seconds").groupBy("id").transformWithState(
+        _FirstSighting(days), SIGHTINGS, "append", "eventTime"
+    )
+    with settings(pages.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), STATE_STORE: ROCKSDB}):
+        return start_table_stream(first, out, checkpoint, "date", trigger)
+
+
+def start_event_merge(
+    events: DataFrame, table: str, checkpoint: str, to_rows: Callable[[DataFrame], DataFrame], trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a table in which each event stands once, from a stream of topic records.
+
+    ``to_rows`` turns the records of a micro-batch into rows of :data:`MERGED_EVENTS`.  Several streams
+    may feed one table, one after the other; a repeated micro-batch changes nothing.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = I.timed_first_sightings(feeds.page_elements(batch))
-        found = first.withColumn("date", utc_date(F.col("fetched_at"))).drop("fetched_at")
-        oldest = batch.agg(F.min(utc_date(F.col("fetched_at")))).first()[0]
-        stored = _stored(batch.sparkSession, out, SIGHTINGS)
-        if stored is not None and oldest is not None:
-            recent = stored.filter((F.col("batch") < batch_id) & (F.col("date") >= F.date_sub(F.lit(oldest), days)))
-            found = found.join(recent.select("id"), "id", "left_anti")
-        write_batch_partition(found, out, batch_id, ("date",))
+        rows = to_rows(batch).where("id is not null and id <> ''")
+        merge_first(rows, table, MERGED_EVENTS, "id", FIRST_DELIVERY, "date")
 
-    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def start_dead_letter_replay(
+    records: DataFrame,
+    records_out: str,
+    rejected_out: str,
+    ledger: str,
+    checkpoint: str,
+    prefix: str = DEFAULT_TOPIC_PREFIX,
+    trigger: dict | None = None,
+    kafka_servers: str | None = None,
+) -> StreamingQuery:
+    """Publish the events of dead-letter records to the topics they were meant for, once each.
+
+    ``ledger`` tells what became of each record (:func:`tidewater.operators.recovery.replay_outcomes`)
+    and thereby which ids were published.  It is written last: a micro-batch that is run again after
+    that does nothing, and one that failed before replaces its own records.  Only a stop between the
+    broker's answer and the ledger can publish to the broker twice.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = stored_rows(spark, ledger, R.LEDGER)
+        if known is not None and not known.where(F.col("batch") == batch_id).isEmpty():
+            return
+        outcomes = R.replay_outcomes(batch, prefix, known).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            replayed = outcomes.where(F.col("outcome") == R.REPLAYED)
+            write_batch_partition(replayed.select("topic", "key", "value"), records_out, batch_id, ("topic",))
+            rejected = outcomes.where(F.col("outcome") == R.REJECTED).select("partition", "offset", "dead_letter")
+            write_batch_partition(rejected, rejected_out, batch_id)
+            if kafka_servers:
+                topic_sink_kafka(replayed.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>")), kafka_servers)
+            write_batch_once(outcomes.select(*[n for n in R.LEDGER.names if n != "batch"]), ledger, batch_id)
+        finally:
+            outcomes.unpersist()
+
+    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -6,7 +6,7 @@ Layout of one deployment (every path is an argument):
   Parquet, exactly-once file sink);
 * the six windowed metrics, the **commit table** and the **span table** each
   run as their own query over the event table, with their own checkpoint;
-  ``sentiment_1h`` reads the commit table.
+  only ``sentiment_1h`` reads the commit table.
 
 Windowed metrics run in append mode with a watermark on ``event_ts``: a window
 is written once, after it closes, and rows arriving later than the allowance
@@ -23,7 +23,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidewater import schemas
 from tidewater.functions.timefmt import utc_date
@@ -31,7 +31,7 @@ from tidewater.operators import events as E
 from tidewater.operators import metrics as M
 from tidewater.operators import sentiment as SE
 from tidewater.operators import tracing as TR
-from tidewater.sinks.files import start_table_stream, write_batch_partition
+from tidewater.sinks.files import start_table_stream, stored_rows, write_batch_once, write_batch_partition
 
 DEFAULT_ALLOWANCE = "10 minutes"
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -88,15 +88,24 @@ def state_partitions(spark: SparkSession, partitions: int = STATE_PARTITIONS) ->
     A stream fixes its number of state partitions in its checkpoint when it
     first starts, copying the session setting; queries started inside this
     block use ``partitions`` and the session setting is restored on exit, so
-    later queries are not affected.
+    later queries are not affected.  Start only queries that keep state in it:
+    the work that others do in their micro-batches would be held to as many tasks.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries that are started inside this block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -123,8 +132,8 @@ def start_commit_table(
     """Store one sentiment-labelled row per commit, partitioned by date.
 
     Each micro-batch of stored events is scored as a static table, so no commit waits for a
-    watermark or is dropped by one, however late its record came.  Rows go to partitions named by
-    the batch id, which a repeated batch replaces.
+    watermark or is dropped by one, however late its record came.  The rows of a batch appear at once,
+    and a batch that is run again adds nothing, so streams may read the table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +142,7 @@ def start_commit_table(
             *SE.COMMIT_KEY, "repo_name", "sha", "message", "event_ts", "sentiment",
             utc_date(F.col("event_ts")).alias("date"),
         )
-        write_batch_partition(labelled, table, batch_id, ("date",))
+        write_batch_once(labelled, table, batch_id, ("date",))
 
     return (
         events.writeStream.foreachBatch(write)
@@ -159,25 +168,31 @@ def start_metric(
     checkpoint: str,
     allowance: str = DEFAULT_ALLOWANCE,
     trigger: dict | None = None,
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Append a metric's finished windows to its folder, by date and micro-batch.
 
-    A micro-batch that is run again after a failure replaces its own partitions, so each window
+    ``source`` is the event table, also for a metric of commits, or the commit table for one of
+    labelled commits.  The query keeps its state in ``partitions`` partitions.  A micro-batch that is run again after a failure replaces its own partitions, so each window
     is stored once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, output, batch_id, ("date",))
 
-    return (
-        metric.build(source.withWatermark("event_ts", allowance))
+    timed = source.withWatermark("event_ts", allowance)
+    if metric.source == M.COMMITS:
+        timed = E.explode_commits(timed)
+    writer = (
+        metric.build(timed)
         .writeStream.foreachBatch(write)
         .outputMode("append")
         .queryName(metric.name)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
     )
+    with state_partitions(source.sparkSession, partitions):
+        return writer.start()
 
 
 def read_metric(spark: SparkSession, metric: M.Metric, output: str) -> DataFrame:
@@ -235,6 +250,39 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     )
 
 
+class LateRowCounts(StreamingQueryListener):
+    """Stores how many rows each micro-batch of a session's metric streams dropped as too late.
+
+    Add it to ``spark.streams`` before the queries start.  ``folder`` holds one row for each query and
+    micro-batch that dropped any; read it with :func:`late_row_counts`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None: ...
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        if dropped:
+            row = self._spark.createDataFrame([(progress.name, dropped)], "query string, dropped long")
+            write_batch_partition(row, self._folder, progress.batchId, ("query",))
+
+
+def late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``query, batch, dropped`` as :class:`LateRowCounts` stored them; no rows if none was dropped."""
+    schema = T.StructType(
+        [T.StructField("query", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("dropped", T.LongType())]
+    )
+    found = stored_rows(spark, folder, schema)
+    return spark.createDataFrame([], schema) if found is None else found.select("query", "batch", "dropped")
+
+
 def start_live_activity(
     records: DataFrame,
     lexicon: DataFrame,
@@ -246,7 +294,8 @@ def start_live_activity(
     """Keep event table, commit table, spans and the six metrics under ``folder`` up to date.
 
     ``records`` is a topic stream, from Kafka or files.  Each output is a folder of its own name
-    and resumes from its own checkpoint when the job is started again on the same folder.  Hand
+    and resumes from its own checkpoint when the job is started again on the same folder.  Rows that a
+    metric drops as too late are counted in ``late_rows`` (:func:`late_row_counts`).  Hand
     the queries to :func:`await_all`, which stops all and raises as soon as one fails.  They come
     in an order in which every query follows the one whose table it reads.
     """
@@ -259,23 +308,22 @@ def start_live_activity(
     # A stream can only read a folder that exists; writing no rows makes it and changes nothing in it.
     for table, schema in ((event_table, EVENT_TABLE), (commit_table, COMMIT_TABLE)):
         write_batch_partition(spark.createDataFrame([], schema), table, 0, ("date",))
-    with state_partitions(spark):
-        queries = {"event_table": start_event_table(records, event_table, checkpoint("event_table"), trigger)}
-        try:
-            events = read_table_stream(spark, event_table, EVENT_TABLE)
-            queries["commit_table"] = start_commit_table(
-                events, lexicon, commit_table, checkpoint("commit_table"), trigger, scorer
-            )
-            queries["spans"] = start_span_table(events, f"{folder}/spans", checkpoint("spans"), trigger)
-            commits = read_table_stream(spark, commit_table, STORED_COMMITS)
-            for m in M.METRICS:
-                queries[m.name] = start_metric(
-                    commits if m.on_commits else events, m, f"{folder}/{m.name}", checkpoint(m.name), allowance, trigger
-                )
-        except Exception:
-            for q in queries.values():
-                q.stop()
-            raise
+    spark.streams.addListener(LateRowCounts(spark, f"{folder}/late_rows"))
+    queries = {"event_table": start_event_table(records, event_table, checkpoint("event_table"), trigger)}
+    try:
+        events = read_table_stream(spark, event_table, EVENT_TABLE)
+        queries["commit_table"] = start_commit_table(
+            events, lexicon, commit_table, checkpoint("commit_table"), trigger, scorer
+        )
+        queries["spans"] = start_span_table(events, f"{folder}/spans", checkpoint("spans"), trigger)
+        commits = read_table_stream(spark, commit_table, STORED_COMMITS)
+        for m in M.METRICS:
+            source = commits if m.source == M.LABELLED_COMMITS else events
+            queries[m.name] = start_metric(source, m, f"{folder}/{m.name}", checkpoint(m.name), allowance, trigger)
+    except Exception:
+        for q in queries.values():
+            q.stop()
+        raise
     return queries
 
 
