@@ -16,25 +16,38 @@ from tidewater.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the base limits or a learned quality rule."""
+    """Drop documents that fail the base limits or a learned quality rule.
+
+    Null and wordless texts fail the limits.  Repeated rows are judged alike.
+    """
     return quality.keep_good_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the least id, of each class of near duplicates."""
+    """Keep one document, the one with the least id, of each class of near duplicates.
+
+    Rows with one id are one document; rows without an id, and texts without words, stay.
+    """
     return near_duplicates.keep_first_of_each_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of benchmark questions."""
+    """Drop documents of which a twentieth or more is text of benchmark questions; null texts are clean."""
     return contamination.keep_clean_documents(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or cut documents so that each source has its target share of words."""
+    """Repeat or cut documents so that each source has its target share of words.
+
+    The order of training is a table of its own in a folder ``mix-schedule-...`` beside the job's other
+    outputs: ``slot`` by slot, which words of which document come next, and in which of its turns.
+    Documents without words are in no mix.
+    """
     sizes = mixing.document_sizes(docs)
     shares = mixing.plan_shares(sizes, queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_REPEATS)
-    mixed = mixing.mixed_documents(docs, mixing.mix(sizes, shares))
+    path = run_folder(spark, "mix-schedule")
+    mixing.mix(sizes, shares).write.parquet(path)
+    mixed = mixing.mixed_documents(docs, spark.read.parquet(path))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -85,6 +85,14 @@ def test_repeated_passages(spark, cells):
         assert (found[doc].n_words, found[doc].n_removed, found[doc].text) == (len(w), len(gone), kept)
 
 
+def test_rows_without_an_id_and_with_equal_ids_are_documents_of_their_own(spark):
+    long, other = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    rows = [(None, long), (1, long), (2, other), (2, "c " + other[::-1]), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(docs).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in found) == Counter([(None, 60), (1, 60), (2, 0), (2, 0), (3, 0), (3, 0)])
+
+
 def test_a_common_passage_makes_no_large_group(spark, monkeypatch):
     whole = repeated_passages.whole_groups
 

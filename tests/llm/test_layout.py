@@ -102,8 +102,8 @@ def test_encoder_gives_what_the_library_gives_for_whole_texts(monkeypatch, file,
         library = SentencePieceProcessor(model_file=path)
         want = [library.encode(t or "") for t in texts]
     else:
-        want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts[:200]]
-        texts = texts[:200]
+        library = Tokenizer.from_file(path)
+        want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     encoder = encoding.Encoder(path)
     ids, starts = encoder.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in pairwise(starts)] == want

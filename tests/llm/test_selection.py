@@ -80,18 +80,23 @@ def _normal(text: str | None) -> list[str]:
 
 def test_decontamination(spark, monkeypatch):
     texts = {doc: text for doc, text, *_ in document_rows()}
-    questions = [(1, texts[61]), (2, texts[3].upper()), (10, "Go, GO! go"), (4, None), (5, "?!"), (6, "changed"), (7, texts[66])]
+    questions = [(None, texts[64]), (1, texts[61]), (2, texts[3].upper()), (10, "Go, GO! go"), (4, None), (5, "?!"), (6, "changed"), (7, texts[66])]
     benchmark = spark.createDataFrame(questions, "item_id long, text string")
     windows = {}
     for item, text in questions:
         w = _normal(text)
         windows[item] = {tuple(w[i : i + 13]) for i in range(max(1, len(w) - 12))} if w else set()
-    cut = contamination.window_blocks
-    for most in (contamination.AUTOMATON_CHARACTERS, 2_000):  # the second takes several passes
-        blocks = cut(questions, most=most)
-        assert (len(blocks) > 1) == (most == 2_000)
-        monkeypatch.setattr(contamination, "window_blocks", lambda *_, found=blocks: found)
-        rows = {r.doc_id: r for r in contamination.find_benchmark(documents(spark), benchmark).collect()}
+    passes, scanned = [], contamination._scanned
+    monkeypatch.setattr(contamination, "_scanned", lambda *a: passes.append(a) or scanned(*a))
+    for most in (contamination.AUTOMATON_CHARACTERS, 8_000):  # the second takes several passes
+        monkeypatch.setattr(contamination, "AUTOMATON_CHARACTERS", most)
+        passes.clear()
+        docs = documents(spark)
+        again = docs.where("doc_id = 61")
+        found = contamination.find_benchmark(docs.unionAll(again), benchmark).collect()
+        assert (len(passes) > 1) == (most == 8_000)
+        assert len(found) == len(texts) + 1
+        rows = {r.doc_id: r for r in found}
         for doc, text in texts.items():
             w, hit, items = _normal(text), set(), set()
             for item, found in windows.items():
@@ -99,10 +104,9 @@ def test_decontamination(spark, monkeypatch):
                     for i in range(len(w) - size + 1):
                         if tuple(w[i : i + size]) in found:
                             hit |= set(range(i, i + size))
-                            items.add(item)
+                            items |= {item} - {None}
             got = rows[doc]
             assert (got.n_words, got.n_hit, got.items) == (len(w), len(hit), sorted(items))
             assert got.contaminated == (bool(hit) and 20 * len(hit) >= len(w))
-            if most > 2_000:
-                shown = [x for s in got.spans for x in _normal(text[s.start : s.end])]
-                assert shown == [w[i] for i in sorted(hit)]
+            shown = [x for s in got.spans for x in _normal(text[s.start : s.end])]
+            assert shown == [w[i] for i in sorted(hit)]

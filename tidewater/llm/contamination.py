@@ -31,6 +31,8 @@ _NORMAL = bytes(
     b + 32 if 65 <= b <= 90 else b if b in _WORD_BYTES else 32 for b in range(256)
 )
 _WORD = re.compile(rb"[^ ]+")
+#: What the passes over a document find.
+FOUND = ("n_words", "hits", "items", "spans")
 
 
 def normalised(text: str | None) -> bytes:
@@ -45,18 +47,21 @@ def item_windows(text: str | None, window: int = WINDOW) -> set[str]:
     return {" ".join(words[i : i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
 
 
-def window_blocks(items: list[tuple[int, str | None]], window: int = WINDOW, most: int = AUTOMATON_CHARACTERS) -> list[dict[str, list[int]]]:
-    """Windows with the ids of their items, in blocks of at most about ``most`` characters."""
-    owners: dict[str, list[int]] = {}
-    for item, text in items:
-        for found in item_windows(text, window):
-            owners.setdefault(found, []).append(item)
-    blocks, filled = [{}], 0
-    for found, ids in sorted(owners.items()):
-        if filled > most:
-            blocks, filled = [*blocks, {}], 0
-        blocks[-1][found], filled = ids, filled + len(found)
-    return blocks
+def window_table(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``window, ids``: every window with the ids of its questions, stored; a question without an id adds none."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(found, item) for item, text in zip(batch["item_id"], batch["text"], strict=True)
+                    for found in item_windows(text, window)]
+            yield pd.DataFrame(rows, columns=["window", "item_id"])
+
+    name = F.col("item_id").cast("string").alias("item_id")
+    windows = benchmark.select(name, "text").mapInPandas(run, "window string, item_id string")
+    ids = F.collect_set(F.col("item_id").cast(benchmark.schema["item_id"].dataType))
+    path = run_folder(benchmark.sparkSession, "benchmark-windows")
+    windows.groupBy("window").agg(ids.alias("ids"), F.xxhash64("window").alias("spread")).write.parquet(path)
+    return benchmark.sparkSession.read.parquet(path)
 
 
 def build_automaton(windows: dict[str, list[int]]) -> ahocorasick.Automaton:
@@ -68,20 +73,16 @@ def build_automaton(windows: dict[str, list[int]]) -> ahocorasick.Automaton:
     return automaton
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, np.ndarray, set[int], np.ndarray]:
-    """Words of the text, the numbers of the hit words, the items found, and the hit words' bytes.
-
-    The last array has the start and end of each hit word in the UTF-8 text.
-    """
-    plain = normalised(text)
-    words = plain.split()
+def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, np.ndarray, set]:
+    """The number of words in the text, the numbers of the hit words, and the items found."""
+    words = normalised(text).split()
     none = np.empty(0, np.int64)
     if not len(automaton) or not words:
-        return len(words), none, set(), none.reshape(0, 2)
+        return len(words), none, set()
     line = f" {b' '.join(words).decode('latin-1')} "
     found = list(automaton.iter(line))
     if not found:
-        return len(words), none, set(), none.reshape(0, 2)
+        return len(words), none, set()
     spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
     ends = np.array([end for end, _ in found])
     starts = ends - np.array([length for _, (length, _) in found]) - 1
@@ -89,12 +90,12 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, np.nd
     np.add.at(edges, np.searchsorted(spaces, starts), 1)
     np.add.at(edges, np.searchsorted(spaces, ends), -1)
     hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
-    spans = np.array([m.span() for m in _WORD.finditer(plain)], np.int64)[hit]
-    return len(words), hit, {i for _, (_, ids) in found for i in ids}, spans
+    return len(words), hit, {i for _, (_, ids) in found for i in ids}
 
 
-def _character_spans(text: str, spans: np.ndarray) -> list[tuple[int, int]]:
+def _character_spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     """Neighbouring hit words as one span each, in characters of the original text."""
+    spans = np.array([m.span() for m in _WORD.finditer(normalised(text))], np.int64)[hit]
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     at = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
     joined: list[tuple[int, int]] = []
@@ -107,26 +108,27 @@ def _character_spans(text: str, spans: np.ndarray) -> list[tuple[int, int]]:
     return [(int(at[a]), int(at[b])) for a, b in joined]
 
 
-def _scanned(docs: DataFrame, windows: dict[str, list[int]]) -> DataFrame:
-    """One pass over the documents with one automaton, built once in each task."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)  # bounded by AUTOMATON_CHARACTERS
+def _scanned(rows: DataFrame, windows: dict[str, list], last: bool) -> DataFrame:
+    """One pass over documents with one automaton, built once in each task; adds to what earlier ones found.
+
+    The last pass does not return the texts.
+    """
+    columns = [c for c in rows.columns if c != "text" or not last]
+    shared = rows.sparkSession.sparkContext.broadcast(windows)  # bounded by AUTOMATON_CHARACTERS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = build_automaton(shared.value)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                n, hit, items, spans = scan(text, automaton)
-                rows.append((doc, n, hit.tolist(), sorted(items), _character_spans(text, spans) if len(hit) else []))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items", "spans"])
-            out["spans"] = [[{"start": a, "end": b} for a, b in spans] for spans in out["spans"]]
-            yield out
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run,
-        f"doc_id {kind}, n_words long, hits array<long>, items array<long>, spans array<struct<start:long,end:long>>",
-    )
+            found = []
+            for text, hits, items in zip(batch["text"], batch["hits"], batch["items"], strict=True):
+                n, hit, more = scan(text, automaton)
+                hit = np.union1d(np.array(hits, np.int64), hit)
+                spans = _character_spans(text, hit) if len(hit) else []
+                found.append((n, hit.tolist(), sorted(more.union(items)), [{"start": a, "end": b} for a, b in spans]))
+            lists = dict(zip(FOUND, map(list, zip(*found, strict=True)), strict=True)) if found else {}
+            yield batch.assign(**lists)[columns]
+
+    return rows.mapInPandas(run, rows.select(*columns).schema)
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -135,25 +137,25 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     Returns ``doc_id, n_words, n_hit, items`` (sorted ids of the questions found), ``spans`` (the
     hit passages, as character offsets in the original text) and ``contaminated``: at least one
     word in twenty is hit.  A null or wordless text has no words and is clean; questions without
-    words are not looked for.  With an empty benchmark every document is clean.
+    words are not looked for, and one without an id is, but not listed.  With an empty benchmark every
+    document is clean.  Every row gives one row, whatever its ``doc_id`` (also null or repeated).
 
-    The benchmark is read by Spark's driver: test sets are made by people.  Windows beyond
-    AUTOMATON_CHARACTERS go to further passes, whose hits are united.
+    The windows are a Spark table, of which the driver holds AUTOMATON_CHARACTERS at a time.  A larger
+    benchmark takes several passes over the documents, with the same result.
     """
-    items = [(r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator()]
-    passes = [_scanned(docs, block) for block in window_blocks(items, window)]
-    if len(passes) == 1:
-        found = passes[0]
-    else:
-        every = passes[0]
-        for one in passes[1:]:
-            every = every.unionAll(one)
-        found = every.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        )
+    windows = window_table(benchmark, window)
+    total = windows.agg(F.coalesce(F.sum(F.length("window")), F.lit(0))).first()[0]
+    passes = max(1, -(-total // AUTOMATON_CHARACTERS))
+    kinds = ("long", "array<long>", f"array<{benchmark.schema['item_id'].dataType.simpleString()}>", "array<struct<start:long,end:long>>")
+    nothing = [(F.lit(0) if kind == "long" else F.array()).cast(kind).alias(name) for name, kind in zip(FOUND, kinds, strict=True)]
+    found = docs.select("doc_id", "text", *nothing)
+    for number in range(passes):
+        if number:
+            path = run_folder(docs.sparkSession, "benchmark-pass")
+            found.write.parquet(path)
+            found = docs.sparkSession.read.parquet(path)
+        block = windows.where(F.pmod("spread", F.lit(passes)) == number).select("window", "ids").toLocalIterator()
+        found = _scanned(found, {r["window"]: r["ids"] for r in block}, number == passes - 1)
     hit = F.size("hits").cast("long")
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), "items", "spans",

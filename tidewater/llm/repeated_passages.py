@@ -259,11 +259,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
     A word goes if a window of ``window`` words that covers it also starts anywhere else, in the
     same document or another; all copies go.  ``text`` is what is left, joined by single spaces.  A
     null or wordless text has no words and gives an empty one.  ``cells``, a power of two from 512
-    on, sets the size of the sketch and not the result.  ``doc_id`` must be an integer and
-    unique.  Other columns of ``docs`` are neither read nor returned.
+    on, sets the size of the sketch and not the result.  Every row gives one row and counts as a
+    document of its own, whatever its ``doc_id`` (also null or repeated).  Other columns of ``docs`` are
+    neither read nor returned.
     """
     path = run_folder(docs.sparkSession, "repeated-spans")
-    repeated_spans(docs, window, cells).write.parquet(path)
+    # Rows with equal id and text lose the same words, so they may share a key.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    repeated_spans(keyed.select(F.col("row").alias("doc_id"), "text"), window, cells).write.parquet(path)
     spans = docs.sparkSession.read.parquet(path)
     most = spans.agg(F.coalesce(F.sum(F.size("spans") + 4), F.lit(0))).first()[0]
 
@@ -277,5 +280,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    joined = docs.select("doc_id", "text").join(small_side(spans, most), "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    spans = spans.withColumnRenamed("doc_id", "row")
+    joined = keyed.join(small_side(spans, most), "row", "left").select("doc_id", "text", "spans")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return joined.mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
