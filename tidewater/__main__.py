@@ -1,11 +1,15 @@
-"""Command line: list the jobs, or run one over a folder of stored tables.
+"""Command line: list the jobs, run one over a folder of stored tables, or keep the live job running.
 
     python -m tidewater list
     python -m tidewater run events_by_repo_1h --tables /data/tables --out /data/out/w1
+    python -m tidewater live --servers broker:9092 --lexicon /data/lexicon.parquet --folder /data/live
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows a few rows
 when ``--out`` is not given).  Streaming jobs run until their input is
 exhausted and keep checkpoints under ``spark.checkpoint.dir``.
+
+``live`` reads the event topics of a Kafka broker until it is stopped, and resumes where it stopped
+when it is started again with the same ``--folder``.  It needs the ``spark-sql-kafka`` package.
 """
 
 from __future__ import annotations
@@ -17,7 +21,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater import DEFAULT_TOPIC_PREFIX
 from tidewater.plans import batch, streams
+from tidewater.sources.topics import kafka_topic_stream
+from tidewater.streaming import runners
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +45,14 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def run_live(args: argparse.Namespace) -> None:
+    """Run the live job on a broker's topics until it is stopped or one of its queries fails."""
+    spark = SparkSession.builder.appName("tidewater-live").getOrCreate()
+    records = kafka_topic_stream(spark, args.servers, args.prefix, args.start, args.max_records)
+    queries = runners.start_live_activity(records, spark.read.parquet(args.lexicon), args.folder, args.allowance)
+    runners.await_all(queries.values())
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidewater", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,7 +61,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder with one Parquet table per name")
     run.add_argument("--out", help="write the result here as Parquet")
+    live = sub.add_parser("live", help="keep tables and metrics up to date from a broker")
+    live.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    live.add_argument("--lexicon", required=True, help="Parquet table of tokens and their valences")
+    live.add_argument("--folder", required=True, help="shared folder for outputs and checkpoints")
+    live.add_argument("--prefix", default=DEFAULT_TOPIC_PREFIX, help="topics are <prefix>.<event type>")
+    live.add_argument("--from", dest="start", choices=["earliest", "latest"], default="latest", help="where a first start begins")
+    live.add_argument("--max-records", type=int, help="most records that one micro-batch takes")
+    live.add_argument("--allowance", default=runners.DEFAULT_ALLOWANCE, help="how late an event may come")
     args = parser.parse_args(argv)
+    if args.command == "live":
+        run_live(args)
+        return 0
 
     registry = jobs()
     if args.command == "list":
