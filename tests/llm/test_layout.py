@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +19,36 @@ from tokenizers import Tokenizer
 from tidewater.llm import encoding, mixing, sharding, token_counts, tokens
 
 
-def test_targets_stop_at_the_cap_and_pass_on_the_rest():
-    sizes = {"b": 100, None: 1000, "a": 10, "é": 0}
-    shares = mixing.share_out(sizes, [3, 1, 2], 1.5, 2.0)
-    assert [s.source for s in shares] == ["a", "b", "é", None]
-    assert shares[0].target == 20 and shares[2].target == 0
-    assert abs(sum(s.target for s in shares) - 1.5 * 1110) < 1e-6
-    assert all(s.target <= 2 * s.size for s in shares)
+def _targets(sizes: dict[str | None, int], weights: list[float], wanted: float, repeats: float) -> dict:
+    """Targets by exact fractions, sharing out again until none is above its source's limit."""
+    names = sorted(n for n in sizes if n is not None) + [None] * (None in sizes)
+    weight = {n: Fraction(weights[i % len(weights)]) for i, n in enumerate(names)}
+    targets, left = {}, Fraction(wanted) * sum(sizes.values())
+    while len(targets) < len(names):
+        rest = sum(weight[n] for n in names if n not in targets)
+        level = left / rest
+        above = [n for n in names if n not in targets and level * weight[n] >= repeats * sizes[n]]
+        targets |= {n: Fraction(repeats) * sizes[n] for n in above}
+        if not above:
+            return targets | {n: level * weight[n] for n in names if n not in targets}
+        left -= sum(Fraction(repeats) * sizes[n] for n in above)
+    return targets
+
+
+def _planned(spark, sizes: dict[str | None, int], *limits) -> list:
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    return mixing.plan_shares(rows, *limits).orderBy("line").collect()
+
+
+def test_targets_stop_at_the_cap_and_pass_on_the_rest(spark):
+    rng = random.Random(2)
+    many = {f"site{i}": int(rng.paretovariate(0.8)) for i in range(20_000)} | {None: 7}
+    for sizes, wanted in (({"b": 100, None: 1000, "a": 10, "é": 0}, 1.5), ({"a": 5}, 1.5), ({"a": 5, "b": 9}, 3.0), (many, 1.5)):
+        shares, expected = _planned(spark, sizes, [3, 1, 2], wanted, 2.0), _targets(sizes, [3, 1, 2], wanted, 2)
+        assert [(s.line, s.source) for s in shares] == list(
+            enumerate(sorted(n for n in sizes if n is not None) + [None] * (None in sizes)))
+        assert all(s.line_size == sizes[s.source] for s in shares)
+        assert all(s.target == pytest.approx(float(expected[s.source]), rel=1e-9) for s in shares)
 
 
 def test_mix_takes_each_target_to_the_word(spark):
@@ -36,19 +60,20 @@ def test_mix_takes_each_target_to_the_word(spark):
     for r in pieces.collect():
         taken[r.doc_id] += r.n_words
         assert 0 <= r.first_word and r.first_word + r.n_words <= len(words(texts[r.doc_id][1]))
-    for s in shares:
+    planned = shares.collect()
+    for s in planned:
         assert sum(n for d, n in taken.items() if texts[d][3] == s.source) == int(s.target)
     assert all(n <= 2 * len(words(texts[d][1])) for d, n in taken.items())
     mixed = mixing.mixed_documents(docs, pieces)
     assert mixed.columns == docs.columns
-    assert sum(len(words(r.text)) for r in mixed.collect()) == sum(int(s.target) for s in shares)
+    assert sum(len(words(r.text)) for r in mixed.collect()) == sum(int(s.target) for s in planned)
     nothing = mixing.document_sizes(no_documents(spark))
     assert mixing.mix(nothing, mixing.plan_shares(nothing, [3], 1.5, 2.0)).count() == 0
 
 
 def test_schedule_spreads_sources_evenly(spark):
-    shares = [mixing.Share("a", 3000, 3000.0), mixing.Share("b", 1000, 1000.0)]
-    slots = [r.line for r in mixing.schedule(spark.range(0), shares, 1).orderBy("slot").collect()]
+    shares = spark.createDataFrame([(0, "a", 3000, 3000.0), (1, "b", 1000, 1000.0)], "line long, source string, line_size long, target double")
+    slots = [r.line for r in mixing.schedule(shares, 1).orderBy("slot").collect()]
     assert slots.count(0) == 3000 and slots.count(1) == 1000
     running = np.cumsum(np.array(slots) == 1) - 0.25 * np.arange(1, 4001)
     assert np.abs(running).max() < 8

@@ -3,15 +3,13 @@
 The words of a source, its documents shuffled by a hash, form one endless line that repeats after
 its last document and is cut into blocks of equally many words.  The schedule has one slot for each
 block to take.  Slot n holds the van der Corput point of n (its bits reversed), and the cumulative
-block counts of the sources map that point to a source; so every stretch of the schedule carries
+block counts of the sources say which source owns that point; so every stretch of the schedule carries
 the sources in proportion.  The slots of a source are ranked, and rank k takes block k of its line.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.running import hash_range, with_running_total
@@ -20,39 +18,8 @@ from tidewater.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
-#: Weights are set by people for named sources; far more of them point to a wrong column.
-MAX_SOURCES = 10_000
-
-
-@dataclass(frozen=True)
-class Share:
-    """One source of a mix: its words, and how many of them (repeats counted) the mix takes."""
-
-    source: str | None
-    size: int
-    target: float
-
-
-def share_out(sizes: dict[str | None, int], weights: list[float], wanted: float, most_repeats: float) -> list[Share]:
-    """Targets by weight that add up to ``wanted`` times all words.
-
-    Sources are in code point order, null last, and take ``weights`` in turn.  A target stops at
-    ``most_repeats`` times its source's size; what is above goes to the others by weight, until
-    none is above.
-    """
-    names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
-    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
-    targets, left, open_names = {}, wanted * sum(sizes.values()), list(names)
-    while open_names:
-        level = left / sum(weight[n] for n in open_names)
-        full = [n for n in open_names if level * weight[n] >= most_repeats * sizes[n]]
-        if not full:
-            targets |= {n: level * weight[n] for n in open_names}
-            break
-        targets |= {n: float(most_repeats * sizes[n]) for n in full}
-        left -= sum(targets[n] for n in full)
-        open_names = [n for n in open_names if n not in targets]
-    return [Share(n, sizes[n], targets[n]) for n in names]
+#: Slots made from one row of the schedule's plan, so that a large source is spread over many tasks.
+SLOTS_PER_STRETCH = 1 << 16
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -67,58 +34,88 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def plan_shares(sizes: DataFrame, weights: list[float], wanted: float, most_repeats: float) -> list[Share]:
-    """``share_out`` for the sources of ``sizes``."""
-    found = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; weights need a column with few values")
-    return share_out({r["source"]: r["size"] for r in found}, weights, wanted, most_repeats)
-
-
-def _shares_table(sizes: DataFrame, shares: list[Share]) -> DataFrame:
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("line"),
-                F.lit(s.source).cast("string").alias("line_source"),
-                F.lit(s.size).cast("long").alias("line_size"),
-                F.lit(s.target).cast("double").alias("target"),
-            )
-            for i, s in enumerate(shares)
-        ]
-    )
-    return sizes.sparkSession.range(1).select(F.inline(rows))
-
+def plan_shares(sizes: DataFrame, weights: list[float], wanted: float, most_repeats: float) -> DataFrame:
+    """Targets by weight that add up to ``wanted`` times all words, as a stored table of sources.
 
-def with_shares(sizes: DataFrame, shares: list[Share]) -> DataFrame:
+    Sources are numbered by ``line`` in code point order, null last, and take ``weights`` in turn.  A
+    target stops at ``most_repeats`` times its source's size; what is above goes to the others by
+    weight, until none is above.  Returns ``line, source, line_size, target``; any number of sources
+    will do.
+    """
+    spark = sizes.sparkSession
+    found, ranked = run_folder(spark, "mix-sources"), run_folder(spark, "mix-weights")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("line_size")).withColumn("unnamed", F.col("source").isNull())
+    # Parts of a range partitioning rise with the source; writing them fixes them.
+    sources.repartitionByRange("unnamed", "source").select(
+        "*", F.spark_partition_id().alias("part"), F.lit(0).alias("mix")
+    ).write.parquet(found)
+    numbered = with_running_total(spark.read.parquet(found), "mix", "part", ["unnamed", "source"], F.lit(1), "line")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("line") % len(weights)).cast("int"))
+    numbered.select(
+        "line", "source", "line_size", weight.alias("weight"), (F.col("line_size") * float(most_repeats)).alias("most")
+    ).write.parquet(ranked)
+    shares = spark.read.parquet(ranked)
+    level = F.lit(_level(shares, wanted))
+    target = F.when(_is_full(level), F.col("most")).otherwise(level * F.col("weight"))
+    path = run_folder(spark, "mix-shares")
+    shares.select("line", "source", "line_size", target.alias("target")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _is_full(level: Column) -> Column:
+    return level * F.col("weight") >= F.col("most")
+
+
+def _level(shares: DataFrame, wanted: float) -> float:
+    """The words for each unit of weight at which the targets, each at most ``most``, add up.
+
+    The level only rises from step to step, as each step hands on what full sources cannot take.
+    """
+    level, full_before = 0.0, -1
+    while True:
+        full = _is_full(F.lit(level))
+        now = shares.agg(
+            F.count_if(full).alias("full"),
+            F.sum("line_size").alias("words"),
+            F.coalesce(F.sum(F.when(full, F.col("most"))), F.lit(0.0)).alias("given"),
+            F.sum(F.when(~full, F.col("weight"))).alias("weight"),
+        ).first()
+        if now.full == full_before or not now.weight:
+            return level
+        level, full_before = (wanted * now.words - now.given) / now.weight, now.full
+
+
+def with_shares(sizes: DataFrame, shares: DataFrame) -> DataFrame:
     """Add each document's source totals: ``line`` (source number), ``line_size`` and ``target``."""
-    if not shares:
-        return sizes.selectExpr("*", "0 as line", "0L as line_size", "0D as target")
-    # One row per source, MAX_SOURCES at most.
-    table = F.broadcast(_shares_table(sizes, shares))
-    return sizes.join(table, F.col("source").eqNullSafe(F.col("line_source"))).drop("line_source")
+    # Few sources are broadcast by their stored size; many are joined by a shuffle.
+    named = shares.withColumnRenamed("source", "line_source")
+    return sizes.join(named, F.col("source").eqNullSafe(F.col("line_source"))).drop("line_source")
 
 
-def schedule(sizes: DataFrame, shares: list[Share], block: int) -> DataFrame:
-    """Slots in mixing order: ``slot, line`` and ``block``, the rank among the source's slots."""
-    spark = sizes.sparkSession
-    ends, total = [], 0
-    for s in shares:
-        total += -(-int(s.target) // block)
-        ends.append(total)
+def schedule(shares: DataFrame, block: int) -> DataFrame:
+    """Slots in mixing order: ``slot, line`` and ``block``, the rank among the source's slots.
+
+    Each source owns a stretch of points as long as its blocks, and the slot of a point is the point
+    with its bits reversed.  Slots whose point no source owns are left out.
+    """
+    blocks = F.ceil(F.floor("target") / block).cast("long")
+    lines = shares.select("line", blocks.alias("blocks"), F.lit(0).alias("mix"), F.expr("line div 4096").alias("part"))
+    total = lines.agg(F.sum("blocks")).first()[0] or 0
     bits = max(8, (max(total, 1) - 1).bit_length())
-    point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    passed = F.filter(F.lit(ends or [0]).cast("array<bigint>"), lambda end: end <= F.col("point"))
-    slots = (
-        spark.range(2**bits)
-        .select(F.col("id").alias("slot"), point.alias("point"))
-        .where(F.col("point") < total)
-        .select("slot", F.size(passed).alias("line"), F.shiftright("slot", bits - 8).cast("int").alias("part"))
+    owned = with_running_total(lines, "mix", "part", ["line"], F.col("blocks"), "first").where("blocks > 0")
+    stretches = owned.select(
+        "line", (F.col("first") + F.col("blocks")).alias("end"),
+        F.explode(F.expr(f"sequence(first, first + blocks - 1, {SLOTS_PER_STRETCH}L)")).alias("begin"),
+    ).repartition(int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions")), "begin")
+    points = stretches.select(
+        "line", F.explode(F.expr(f"sequence(begin, least(end, begin + {SLOTS_PER_STRETCH}) - 1)")).alias("point")
     )
+    slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
+    slots = points.select("line", slot.alias("slot")).withColumn("part", F.shiftright("slot", bits - 8).cast("int"))
     return with_running_total(slots, "line", "part", ["slot"], F.lit(1), "block").select("slot", "line", "block")
 
 
-def mix(sizes: DataFrame, shares: list[Share], block: int = BLOCK_WORDS) -> DataFrame:
+def mix(sizes: DataFrame, shares: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """The mix as pieces of documents: ``slot, doc_id, turn, first_word, n_words``.
 
     ``turn`` counts the times the source's line has been gone through, ``first_word`` is the
@@ -143,7 +140,7 @@ def mix(sizes: DataFrame, shares: list[Share], block: int = BLOCK_WORDS) -> Data
     pieces = taken.select(
         "line", "block", "doc_id", "turn", (first - F.col("begin")).alias("first_word"), (last - first).alias("n_words")
     )
-    return schedule(sizes, shares, block).join(pieces, ["line", "block"]).select(
+    return schedule(shares, block).join(pieces, ["line", "block"]).select(
         "slot", "doc_id", "turn", "first_word", "n_words"
     )
 
