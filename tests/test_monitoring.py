@@ -14,6 +14,7 @@ from tidewater.operators import metrics as M
 from tidewater.operators import monitoring as MON
 from tidewater.operators import ranking as R
 from tidewater.sources.topics import read_topic_table
+from tidewater.streaming.runners import settings
 
 
 def test_late_data_brute_force(spark, sf001):
@@ -29,7 +30,9 @@ def test_late_data_brute_force(spark, sf001):
             if end <= seen - allowance:
                 late.add((r.topic, r.partition, r.offset))
         seen = r.event_ts if seen is None else max(seen, r.event_ts)
-    got = {(r.topic, r.partition, r.offset) for r in MON.late_data(events, bucket_seconds=600).collect()}
+    # Small stretches stay apart, so that the maximum is carried from one to the next.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        got = {(r.topic, r.partition, r.offset) for r in MON.late_data(events).collect()}
     assert got == late and late
 
 

@@ -9,7 +9,7 @@ from tidewater.plans import batch, reference_sql, streams
 
 TABLES = [
     "event_messages", "event_archive", "feed_pages", "framed_messages",
-    "schema_catalog", "sentiment_lexicon",
+    "schema_catalog", "sentiment_lexicon", "repo_languages",
 ]
 
 

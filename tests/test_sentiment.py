@@ -68,6 +68,19 @@ def test_rule_based_negation_and_capitals(spark, lexicon):
     assert never_so > good and loud > very > good
 
 
+@pytest.mark.parametrize("phrase", sorted(SE.IDIOMS))
+def test_idioms_have_a_valence_of_their_own(spark, phrase):
+    # Each word alone counts for something else, so a phrase that is not recognised fails.
+    lexicon = spark.createDataFrame([(w, 0.7) for w in {"fine", *phrase.split()}], "token string, valence double")
+    own = SE.IDIOMS[phrase]
+    got = score_all(spark, lexicon, [f"fine {phrase}", f"({phrase.title()}), is it", phrase.replace(" ", " x ") + " x"], SE.rule_based_score)
+    assert got[0] == pytest.approx((0.7 + own) / ((0.7 + own) ** 2 + 15) ** 0.5)
+    assert got[1] == pytest.approx(own / (own**2 + 15) ** 0.5)
+    if " " in phrase:
+        total = 0.7 * len(phrase.split())
+        assert got[2] == pytest.approx(total / (total**2 + 15) ** 0.5)
+
+
 def test_report_has_a_section_for_labels(spark):
     rows = [("r", "positive"), ("r", "neutral"), (None, "neutral"), ("s", None)]
     report = SUM.report_tables(spark.createDataFrame(rows, "repo_name string, sentiment string")).collect()

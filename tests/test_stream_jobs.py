@@ -89,3 +89,8 @@ def test_framed_publish_stream(spark, sf001):
     dead = spark.read.schema(DEAD_LETTER_BATCHES).parquet(f"{work}/dead")
     assert dead.count() == want.filter(F.col("error").isNotNull()).count()
     assert {r.reason for r in dead.collect()} <= {"serialization_failed"}
+
+
+def test_stored_language_trends_equal_the_batch_answer(spark, sf001):
+    stored = spark_rows(streams.language_trends_24h(spark, sf001))
+    assert stored and stored == spark_rows(B.language_trends_24h(spark, sf001))

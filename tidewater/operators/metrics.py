@@ -91,10 +91,9 @@ def commits_1h(commits: DataFrame) -> DataFrame:
 
 
 def tz_24h(events: DataFrame) -> DataFrame:
-    """Events per timezone per UTC day; no timezone is derived, so it is null."""
-    return windowed_count(
-        events, DAY, F.lit(None).cast("string"), "timezone", "id", "count"
-    )
+    """Events per ``timezone`` per UTC day; events that carry no such column count under null."""
+    timezone = F.col("timezone") if "timezone" in events.columns else F.lit(None).cast("string")
+    return windowed_count(events, DAY, timezone, "timezone", "id", "count")
 
 
 def sentiment_1h(labelled_commits: DataFrame) -> DataFrame:
@@ -211,8 +210,19 @@ def language_trends_24h(events: DataFrame, languages: DataFrame) -> DataFrame:
     A repository without a known language counts under null.  Events are counted per repository
     before the languages are joined, so a hot repository is one row per day in the join.
     """
+    return _per_language(windowed_count(events, DAY, "repo_name", "repo_name", "id", "count"), languages)
+
+
+def language_trends_of_hours(hourly: DataFrame, languages: DataFrame) -> DataFrame:
+    """:func:`language_trends_24h` from stored windows of :func:`events_by_repo_1h`."""
+    start = floor_time(F.col("window_start"), DAY)
+    daily = hourly.groupBy(start.alias("window_start"), "repo_name").agg(F.sum("events_count").alias("count"))
+    end = F.timestamp_micros(F.unix_micros("window_start") + DAY * 1_000_000)
+    return _per_language(daily.withColumns({"window_end": end, "date": utc_date(F.col("window_start"))}), languages)
+
+
+def _per_language(daily: DataFrame, languages: DataFrame) -> DataFrame:
     known = languages.groupBy("repo_name").agg(F.max("language").alias("language"))
-    daily = windowed_count(events, DAY, "repo_name", "repo_name", "id", "count")
     return (
         daily.join(known, "repo_name", "left")
         .groupBy("window_start", "window_end", "language", "date")

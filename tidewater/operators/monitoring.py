@@ -91,20 +91,20 @@ def redelivered_records(records: DataFrame) -> DataFrame:
     return groups.filter(F.col("copies") >= 2).drop("_digest")
 
 
-def late_data(events: DataFrame, allowance: str = "10 minutes", bucket_seconds: int = 60) -> DataFrame:
+def late_data(events: DataFrame, allowance: str = "10 minutes") -> DataFrame:
     """Records an hourly windowed metric would drop as late under ``allowance``.
 
     Records are ordered by broker time, then topic, partition, offset.  The
     watermark before a record is the largest earlier event time minus the
     allowance; a record is late when its hour window ends at or before it.
-    The running maximum is computed in two levels: per bucket of broker time,
-    then carried across buckets over one row per bucket, so no single task
-    scans all records.  Both levels read the times from a stored copy, so the
-    messages are parsed once.
+    The running maximum is computed in two levels: within stretches of equally
+    many records, then carried across over one row per stretch, so neither all
+    records nor a burst of them is left to one task.  Both levels read the times
+    from a stored copy, so the messages are parsed once.
     """
     spark, path = events.sparkSession, run_folder(events.sparkSession, "record-times")
-    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(bucket_seconds * 1_000_000))
-    events.select(*RECORD_KEY, "ingest_ts", "event_ts", bucket.alias("_b")).write.parquet(path)
+    times = events.select(*RECORD_KEY, "ingest_ts", "event_ts").repartitionByRange("ingest_ts", *RECORD_KEY)
+    times.withColumn("_b", F.spark_partition_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     inside = Window.partitionBy("_b").orderBy("ingest_ts", *RECORD_KEY).rowsBetween(
         Window.unboundedPreceding, -1

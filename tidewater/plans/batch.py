@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timefmt import utc_date
 from tidewater.operators import collaboration as C
+from tidewater.operators import developers as D
 from tidewater.operators import events as E
+from tidewater.operators import fields as FI
 from tidewater.operators import ingest as I
 from tidewater.operators import metrics as M
 from tidewater.operators import monitoring as MON
@@ -174,6 +176,18 @@ def language_trends_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.language_trends_24h(events_table(spark, tables_dir), read_table(spark, tables_dir, "repo_languages"))
 
 
+def developer_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.developer_skills(events_table(spark, tables_dir), read_table(spark, tables_dir, "repo_languages"))
+
+
+def developer_timezones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.developer_timezones(archive(spark, tables_dir))
+
+
+def field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FI.field_drift(topic_table(spark, tables_dir))
+
+
 def dependency_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.dependency_health(topic_table(spark, tables_dir))
 

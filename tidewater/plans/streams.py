@@ -29,7 +29,7 @@ from tidewater.sinks import files as S
 from tidewater.sources import feeds
 from tidewater.sources.tables import is_folder, read_table, table_path
 from tidewater.sources.topics import file_record_stream, topic_records
-from tidewater.streaming import jobs, replay
+from tidewater.streaming import jobs, replay, sessions
 from tidewater.streaming import runners as RUN
 
 DEAD_LETTER_TOPIC = f"{DEFAULT_TOPIC_PREFIX}_dlq"
@@ -259,6 +259,16 @@ def metric_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RUN.read_metric(spark, metric, out)
 
 
+def language_trends_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per language and day, stored by date from the hourly windows that a stream closed."""
+    work = run_folder(spark, "language_trends")
+    metric = M.METRICS[0]
+    hourly = RUN.read_metric(spark, metric, _run_metrics(spark, tables_dir, work, [metric])[metric.name])
+    languages = read_table(spark, tables_dir, "repo_languages")
+    RUN.store_language_trends(hourly, languages, f"{work}/trends")
+    return S.read_table(spark, f"{work}/trends", RUN.LANGUAGE_TRENDS)
+
+
 def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six metrics from one parsed stream, each to its own output, as one long table."""
     work = run_folder(spark, "metric_fanout")
@@ -377,6 +387,16 @@ def bounded_intake(spark: SparkSession, tables_dir: str, max_records: int = 200)
     return S.read_table(spark, f"{work}/out", RECORD_POSITION)
 
 
+def developer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the session job over the stored topics; every developer's sessions."""
+    work = run_folder(spark, "developer_sessions")
+    allowance = RUN.seconds_for_all(B.events_table(spark, tables_dir))
+    sessions.start_sessions(
+        E.event_rows(_topic_stream(spark, tables_dir)), f"{work}/sessions", f"{work}/ckpt", allowance, trigger=RUN.ONCE
+    ).awaitTermination()
+    return sessions.read_sessions(spark, f"{work}/sessions")
+
+
 def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed feed records written to one folder per topic, read back."""
     work = run_folder(spark, "topic_sink")

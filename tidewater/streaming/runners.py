@@ -73,6 +73,16 @@ COMMIT_TABLE = T.StructType(
 
 #: Commit table as stored: with the micro-batch that each row came in.
 STORED_COMMITS = T.StructType([*COMMIT_TABLE.fields, T.StructField("batch", T.LongType())])
+#: Stored events per language and day.
+LANGUAGE_TRENDS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
 #: Batch number of the windows that the end of input closed.
 END_OF_INPUT = -1
 #: Most files of a stored table that one micro-batch takes.
@@ -234,11 +244,27 @@ def flush_open_windows(spark: SparkSession, metric: M.Metric, checkpoint: str, o
     write_batch_partition(rows, output, END_OF_INPUT, ("date",))
 
 
-def allowance_for_all(events: DataFrame) -> str:
+def store_language_trends(hourly: DataFrame, languages: DataFrame, table: str) -> None:
+    """Store events per language and day, by date, from finished hourly windows per repository.
+
+    The days that ``hourly`` holds are replaced and all others stay, so a day may be stored again once
+    more of its hours are finished, or after a failure.  Pass whole days.
+    """
+    M.language_trends_of_hours(hourly, languages).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("date").parquet(table)
+
+
+def seconds_for_all(events: DataFrame) -> int:
     """The lateness allowance that admits each of ``events``, in whatever order they come."""
     first, last = F.unix_seconds(F.min("event_ts")), F.unix_seconds(F.max("event_ts"))
     span = events.agg((last - first).alias("span")).first()["span"]
-    return f"{(span or 0) + 1} seconds"
+    return (span or 0) + 1
+
+
+def allowance_for_all(events: DataFrame) -> str:
+    """:func:`seconds_for_all` as a watermark's delay."""
+    return f"{seconds_for_all(events)} seconds"
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
