@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from builders import records
 from compare import spark_rows
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tidewater.operators import metrics as M
 from tidewater.plans import batch, streams
@@ -78,6 +80,46 @@ def test_bounded_intake_and_resume(spark, sf0001):
     assert resumed == spark_rows(batch.events_by_repo_1h(spark, sf0001))
 
 
+class _Batches(StreamingQueryListener):
+    """Records read by each micro-batch, by query."""
+
+    def __init__(self):
+        self.running, self.read = set(), {}
+
+    def onQueryStarted(self, event):
+        self.running.add(str(event.runId))
+
+    def onQueryProgress(self, event):
+        if event.progress.numInputRows:
+            self.read.setdefault(str(event.progress.runId), []).append(event.progress.numInputRows)
+
+    def onQueryIdle(self, event): ...
+
+    def onQueryTerminated(self, event):
+        self.running.discard(str(event.runId))
+
+
+def _batches_of(spark, job):
+    """Run ``job``; the sizes of the micro-batches of each of its queries."""
+    seen = _Batches()
+    spark.streams.addListener(seen)
+    try:
+        job()
+        deadline = time.monotonic() + 30
+        while seen.running and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(seen)
+    return list(seen.read.values())
+
+
+def test_backlog_is_shared_by_streams_that_keep_the_cap(spark, sf0001):
+    cap, total = 10, spark.read.parquet(f"{sf0001}/event_messages.parquet").count()
+    sizes = _batches_of(spark, lambda: streams.bounded_intake(spark, sf0001, max_records=cap))
+    assert max(map(max, sizes)) <= cap
+    assert max(map(len, sizes)) < total / cap / 2
+
+
 def test_fanout_equals_batch_metrics(spark, sf0001):
     assert spark_rows(streams.metric_fanout(spark, sf0001)) == spark_rows(batch.metric_rows(spark, sf0001))
 
