@@ -8,6 +8,7 @@ import time
 
 from builders import records
 from compare import spark_rows
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from tidewater.operators import metrics as M
@@ -120,6 +121,17 @@ def test_backlog_is_shared_by_streams_that_keep_the_cap(spark, sf0001):
     assert max(map(len, sizes)) < total / cap / 2
 
 
+def test_resumed_run_takes_many_files_per_batch(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tidewater-resume-")
+    log = spark.read.parquet(f"{sf0001}/event_messages.parquet")
+    many = log.crossJoin(spark.range(8000 // log.count() + 1)).withColumn("offset", F.expr("offset + id * 1000000"))
+    many.drop("id").coalesce(1).write.parquet(f"{folder}/event_messages.parquet")
+    found = []
+    sizes = _batches_of(spark, lambda: found.append(streams.checkpoint_resume(spark, folder, first_batches=1)))
+    assert spark_rows(found[0]) == spark_rows(batch.events_by_repo_1h(spark, folder))
+    assert max(map(len, sizes)) < 8
+
+
 def test_fanout_equals_batch_metrics(spark, sf0001):
     assert spark_rows(streams.metric_fanout(spark, sf0001)) == spark_rows(batch.metric_rows(spark, sf0001))
 
