@@ -63,6 +63,16 @@ def test_first_sightings_do_not_depend_on_batches(spark, sf001):
         assert spark_rows(spark.read.parquet(out).select("id", "feed", "poll_seq", "pos")) == want
 
 
+def test_copies_of_a_micro_batch_do_not_reach_the_state(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tidewater-copies-")
+    replay.land_pages(spark.read.parquet(f"{sf001}/feed_pages.parquet"), f"{work}/landing", 7)
+    query = jobs.start_first_sightings(replay.page_stream(spark, f"{work}/landing", None), f"{work}/out",
+                                       f"{work}/ckpt", trigger=ONCE)
+    query.awaitTermination()
+    metrics = [op["customMetrics"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert metrics and all(m["numDroppedDuplicateRows"] == 0 for m in metrics)
+
+
 def test_registered_jobs_return_what_they_wrote(spark, sf001):
     for job, batch in (
         (streams.ingest_feed_pages, B.feed_to_topics), (streams.first_sightings, B.stream_dedup),
